@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from tessera.operators.sampling import hash_fraction
+from tessera.session import ship_package
 
 TENSOR_COLUMNS = ["id", "label", "channels", "height", "width", "pixels"]
 
@@ -63,6 +64,7 @@ def _grey_bytes_to_doubles(batches: Iterator[pa.RecordBatch], column: str) -> It
 def grey_bytes_to_tensor(images: DataFrame, pixels_col: str = "pixels") -> DataFrame:
     """Replace a column of 8-bit grey bytes with ``pixels ARRAY<DOUBLE>``
     holding the byte values 0..255 in the same order."""
+    ship_package(images.sparkSession)
     out_schema = images.drop(pixels_col).schema.add("pixels", ArrayType(DoubleType()))
     return images.mapInArrow(lambda it: _grey_bytes_to_doubles(it, pixels_col), out_schema)
 
@@ -92,6 +94,7 @@ def to_tensor(decoded: DataFrame) -> DataFrame:
 
     Grey images repeat their value in all three channels and an alpha channel
     is dropped.  ``id`` is a 64-bit hash of the path, the same on every run."""
+    ship_package(decoded.sparkSession)
     src = decoded.select(F.xxhash64("path").alias("id"), "path", "label", "height", "width", "channels", "data")
     return src.mapInArrow(_decoded_to_rgb, "id bigint, path string, label int, channels int, height int, "
                                            "width int, pixels array<double>")
@@ -317,6 +320,8 @@ def color_jitter(images: DataFrame, seed: int, epoch: int, strength: float = 0.3
 
     The draws and the order are Spark columns from the (seed, epoch, id) hash;
     the pixel work runs in NumPy over Arrow batches."""
+    ship_package(images.sparkSession)
+
     def factor(salt):
         return F.lit(1.0 - strength) + _draw(seed, epoch, salt) * (2 * strength)
 

@@ -9,9 +9,11 @@ has none, which happens in local test sessions.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -57,23 +59,31 @@ def local_path(uri: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (UDFs, mapInArrow).
 
-    In local mode the workers share the driver's file system and path, so
-    nothing is needed; on a cluster the package is zipped once and added with
-    ``addPyFile``.
-    """
+    The package is zipped in memory once per application, written to the
+    shared folder and added with ``addPyFile``, so executors on any machine
+    (and local workers started from any folder) can import it."""
     sc = spark.sparkContext
-    if sc.master.startswith("local"):
-        return
     key = sc.applicationId
     if key in _SHIPPED:
         return
-    import shutil
-
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out = tempfile.mkdtemp(prefix="tessera-zip-")
-    archive = shutil.make_archive(os.path.join(out, "tessera"), "zip",
-                                  root_dir=os.path.dirname(pkg_dir), base_dir="tessera")
-    sc.addPyFile(archive)
+    root = os.path.dirname(pkg_dir)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, root))
+    target = f"{new_work_dir(spark, 'package')}/tessera.zip"
+    jvm = sc._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(target)
+    out = jpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(jpath)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(key)
 
 
