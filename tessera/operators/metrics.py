@@ -1,16 +1,19 @@
 """Training-log summaries over a per-step metric table
 (``run_id, epoch, step, phase, n, loss, accuracy``).
 
-Copies of a step are dropped and the weighted sums computed after one shuffle
-on the run and epoch: rows are repartitioned on those keys first, so the
-deduplication, the aggregate and the running window all reuse that layout.
+Copies of a step are dropped by a deduplicating aggregate on the full step
+key, and the sums are grouped aggregates with map-side partial sums, so a run
+that holds a third of all rows is still spread over many tasks.  Running
+means use range-partitioned running sums rather than a window per epoch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.ordered import running_sums
+
 STEP_KEYS = ["run_id", "phase", "epoch", "step"]
 
 
@@ -24,15 +27,15 @@ def _weighted(value: Column, weight: Column, keep: Column | None = None) -> tupl
     return F.sum(F.when(cond, value * weight)), F.sum(F.when(cond, weight))
 
 
-def distinct_steps(log: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per logged step: copies dropped after a shuffle on ``keys``."""
-    return log.repartition(*keys).dropDuplicates(STEP_KEYS)
+def distinct_steps(log: DataFrame) -> DataFrame:
+    """One row per logged step (copies of a step are exact copies)."""
+    return log.dropDuplicates(STEP_KEYS)
 
 
 def weighted_mean(log: DataFrame) -> DataFrame:
     """Per ``(run_id, phase, epoch)``: summed ``n`` and n-weighted means of
     ``loss`` (over usable losses only) and ``accuracy``; a zero weight gives null."""
-    steps = distinct_steps(log, ["run_id", "phase", "epoch"])
+    steps = distinct_steps(log)
     loss_num, loss_den = _weighted(F.col("loss"), F.col("n"), usable_loss(F.col("loss")))
     acc_num, acc_den = _weighted(F.col("accuracy"), F.col("n"))
     return steps.groupBy("run_id", "phase", "epoch").agg(
@@ -42,22 +45,23 @@ def weighted_mean(log: DataFrame) -> DataFrame:
     )
 
 
-def running_mean(log: DataFrame, phase: str = "train", every: int = 10) -> DataFrame:
+def running_mean(log: DataFrame, phase: str = "train", every: int = 10, n_ranges: int = 64) -> DataFrame:
     """Per training step: its loss and accuracy and their running n-weighted
     means from step 0 of the same epoch, reported for steps divisible by
     ``every``.  Order is the logical step, never the logging time."""
-    steps = distinct_steps(log.where(F.col("phase") == phase), ["run_id", "epoch"])
-    w = Window.partitionBy("run_id", "epoch").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+    steps = distinct_steps(log.where(F.col("phase") == phase))
     ok = usable_loss(F.col("loss"))
-    loss_num = F.sum(F.when(ok, F.col("loss") * F.col("n"))).over(w)
-    loss_den = F.sum(F.when(ok, F.col("n"))).over(w)
-    acc_num = F.sum(F.col("accuracy") * F.col("n")).over(w)
-    acc_den = F.sum(F.col("n")).over(w)
-    out = steps.select(
+    sums = running_sums(steps, ["run_id", "epoch"], ["step"], {
+        "_loss_num": F.when(ok, F.col("loss") * F.col("n")),
+        "_loss_den": F.when(ok, F.col("n")).cast("double"),
+        "_acc_num": F.col("accuracy") * F.col("n"),
+        "_acc_den": F.col("n").cast("double"),
+    }, n_ranges)
+    out = sums.select(
         "run_id", "epoch", "step", "loss",
-        F.try_divide(loss_num, loss_den.cast("double")).alias("loss_avg"),
+        F.try_divide(F.col("_loss_num"), F.col("_loss_den")).alias("loss_avg"),
         "accuracy",
-        F.try_divide(acc_num, acc_den.cast("double")).alias("accuracy_avg"),
+        F.try_divide(F.col("_acc_num"), F.col("_acc_den")).alias("accuracy_avg"),
     )
     return out.where(F.col("step") % every == 0)
 
@@ -74,7 +78,7 @@ def best_epoch(log: DataFrame, phase: str = "val") -> DataFrame:
 def epoch_history(log: DataFrame) -> DataFrame:
     """Per run and epoch, training and validation loss and accuracy side by
     side, computed in one aggregation (no join of the two phases)."""
-    steps = distinct_steps(log, ["run_id", "epoch"])
+    steps = distinct_steps(log)
     cols = []
     for ph in ("train", "val"):
         in_phase = F.col("phase") == ph

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.ordered import global_positions
+
 
 def hash_fraction(*parts: Column | str) -> Column:
     """A number in [0, 1) from the MD5 of the parts joined by ``':'``."""
@@ -49,26 +51,6 @@ def train_test_split(df: DataFrame, key: str, seed: int, weights: Sequence[float
     return df.withColumn("part", split_part(key, seed, weights, names))
 
 
-def global_positions(df: DataFrame, group: str, order_cols: Sequence[str], n_ranges: int) -> DataFrame:
-    """Add ``position``: the 0-based rank of each row inside its ``group`` by
-    ``order_cols`` (which must be unique within a group).
-
-    The rows are range-partitioned into ``n_ranges`` ranges of the sort key,
-    numbered within each range, and offset by the row counts of the earlier
-    ranges of the same group; only the per-range counts (one row per range and
-    group) are ever brought together."""
-    keys = [group, *order_cols]
-    ranged = df.repartitionByRange(n_ranges, *keys).withColumn("_range", F.spark_partition_id())
-    counts = ranged.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    local = Window.partitionBy(group, "_range").orderBy(*order_cols)
-    numbered = ranged.withColumn("_local", F.row_number().over(local) - 1)
-    return numbered.join(F.broadcast(offsets.select(group, "_range", "_offset")), [group, "_range"]) \
-        .withColumn("position", (F.col("_offset") + F.col("_local")).cast("bigint")) \
-        .drop("_range", "_n", "_offset", "_local")
-
-
 def assign_batches(examples: DataFrame, id_col: str, split_col: str, epoch: int, seed: int,
                    batch_size: int = 32, shuffled_split: str = "train", n_ranges: int = 64) -> DataFrame:
     """Number examples into batches per split: ``position`` and ``batch``.
