@@ -16,9 +16,13 @@ from tessera.functions.scores import argmax, cross_entropy
 def usable_scores(scored: DataFrame, key: str = "score_id") -> DataFrame:
     """Rows with a label and logits, copies of ``key`` once, with ``prediction``
     and per-row ``loss``."""
-    rows = scored.where(F.col("label").isNotNull() & F.col("logits").isNotNull()).dropDuplicates([key])
-    return rows.withColumn("prediction", argmax(F.col("logits"))).withColumn(
-        "loss", cross_entropy(F.col("logits"), F.col("label")))
+    rows = scored.where(F.col("label").isNotNull() & F.col("logits").isNotNull())
+    scalars = [c for c in rows.columns if c != "logits"]
+    # copies of a key are exact copies, so the per-row results are computed
+    # before deduplicating and the score arrays never cross the shuffle
+    per_row = rows.select(*scalars, argmax(F.col("logits")).alias("prediction"),
+                          cross_entropy(F.col("logits"), F.col("label")).alias("loss"))
+    return per_row.dropDuplicates([key])
 
 
 def accuracy(rows: DataFrame, group: str = "model") -> DataFrame:
@@ -40,8 +44,8 @@ def evaluate(rows: DataFrame, group: str = "model") -> DataFrame:
                                    F.avg(correct).alias("accuracy"))
 
 
-def _class_grid(rows: DataFrame, group: str, n_classes: int, with_prediction: bool) -> DataFrame:
-    grid = rows.select(group).distinct().withColumn("label", F.explode(F.sequence(F.lit(0), F.lit(n_classes - 1))))
+def _class_grid(groups: DataFrame, group: str, n_classes: int, with_prediction: bool) -> DataFrame:
+    grid = groups.select(group).distinct().withColumn("label", F.explode(F.sequence(F.lit(0), F.lit(n_classes - 1))))
     if with_prediction:
         grid = grid.withColumn("prediction", F.explode(F.sequence(F.lit(0), F.lit(n_classes - 1))))
     return grid
@@ -53,7 +57,7 @@ def confusion_matrix(rows: DataFrame, group: str = "model", n_classes: int = 10)
     total (null for a label with no rows)."""
     in_range = F.col("label").between(0, n_classes - 1) & F.col("prediction").between(0, n_classes - 1)
     counts = rows.where(in_range).groupBy(group, "label", "prediction").agg(F.count(F.lit(1)).alias("n"))
-    cells = _class_grid(rows, group, n_classes, True).join(counts, [group, "label", "prediction"], "left") \
+    cells = _class_grid(counts, group, n_classes, True).join(counts, [group, "label", "prediction"], "left") \
         .withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
     row_total = F.sum("n").over(Window.partitionBy(group, "label"))
     return cells.withColumn("share", F.try_divide(F.col("n").cast("double"), row_total.cast("double")))
@@ -64,7 +68,7 @@ def per_class_accuracy(rows: DataFrame, group: str = "model", n_classes: int = 1
     predicted correctly (null when there are none)."""
     correct = (F.col("prediction") == F.col("label")).cast("double")
     stats = rows.groupBy(group, "label").agg(F.count(F.lit(1)).alias("n"), F.avg(correct).alias("accuracy"))
-    return _class_grid(rows, group, n_classes, False).join(stats, [group, "label"], "left").select(
+    return _class_grid(stats, group, n_classes, False).join(stats, [group, "label"], "left").select(
         group, "label", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "accuracy")
 
 

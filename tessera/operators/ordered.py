@@ -14,9 +14,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import shared_root
+
 
 def _ranged(df: DataFrame, keys: Sequence[str], n_ranges: int) -> DataFrame:
-    return df.repartitionByRange(n_ranges, *keys).withColumn("_range", F.spark_partition_id())
+    """The rows range-partitioned with their range number, written once to the
+    shared checkpoint folder: the numbering and the offsets both read this copy,
+    so the input is not computed twice and lost executors do not change it."""
+    shared_root(df.sparkSession)
+    ranged = df.repartitionByRange(n_ranges, *keys).withColumn("_range", F.spark_partition_id())
+    return ranged.checkpoint(eager=True)
 
 
 def global_positions(df: DataFrame, group: str, order_cols: Sequence[str], n_ranges: int) -> DataFrame:
