@@ -66,10 +66,15 @@ def list_files(spark: SparkSession, roots: str | Iterable[str]) -> Listing:
     return Listing(files, prefixes)
 
 
+def _part_skipped(p: Column) -> Column:
+    return (p.startswith("_") & ~p.contains("=")) | p.startswith(".") | p.endswith("._COPYING_")
+
+
 def skipped_by_spark(name: Column) -> Column:
     """True for names that Spark's file sources leave out: a part that starts
-    with ``_`` or ``.``."""
-    return F.exists(F.split(name, "/"), lambda p: p.startswith("_") | p.startswith("."))
+    with ``_`` (unless it holds ``=``, as partition folders do) or ``.``, or
+    ends with ``._COPYING_``."""
+    return F.exists(F.split(name, "/"), _part_skipped)
 
 
 def name_from_path(path: Column, prefixes: list[str]) -> Column:
@@ -104,10 +109,19 @@ def _read_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["path", "name", "length", "content"])
 
 
+def _skipped_by_name(name: str) -> bool:
+    """The rule of :func:`skipped_by_spark` for a name held by the driver."""
+    def hidden(part: str) -> bool:
+        return (part.startswith("_") and "=" not in part) or part.startswith(".") or part.endswith("._COPYING_")
+    return any(hidden(part) for part in name.split("/"))
+
+
 def _skipped_files(spark: SparkSession, listing: Listing) -> DataFrame:
-    """Non-empty files that Spark's sources skip for their names, read whole."""
-    df = spark.createDataFrame(listing.files or [], "path string, name string, length bigint")
-    df = df.where(skipped_by_spark(F.col("name")) & (F.col("length") > 0))
+    """Non-empty files that Spark's sources skip for their names, read whole.
+
+    Only those files' names go into the task list, not the whole listing."""
+    skipped = [f for f in listing.files if f[2] > 0 and _skipped_by_name(f[1])]
+    df = spark.createDataFrame(skipped, "path string, name string, length bigint")
     parts = max(1, spark.sparkContext.defaultParallelism)
     return df.repartition(parts).mapInArrow(_read_bytes, CONTENT_SCHEMA)
 

@@ -106,3 +106,14 @@ def test_large_files_use_splittable_reader(spark, object_dir):
     small = obj_io.read_text_files(spark, root).groupBy("path").count()
     large = obj_io.read_text_files(spark, root, whole_file_limit=0).groupBy("path").count()
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+
+
+def test_names_spark_keeps_are_read_once(spark, tmp_path):
+    root = tmp_path / "kept"
+    (root / "_p=1").mkdir(parents=True)
+    (root / "_p=1" / "a.txt").write_bytes(b"x\n")
+    (root / "_metadata").write_bytes(b"m\n")
+    (root / "_hidden.txt").write_bytes(b"h\n")
+    (root / "b.txt._COPYING_").write_bytes(b"c\n")
+    names = sorted(r.name for r in obj_io.read_objects(spark, str(root)).collect())
+    assert names == ["_hidden.txt", "_metadata", "_p=1/a.txt", "b.txt._COPYING_"]
