@@ -101,6 +101,25 @@ def integer_value(col: Column, dtype: str = "decimal(38,0)") -> Column:
     return F.when(col.rlike(_ASCII_INTEGER), col.try_cast(dtype)).when(core != "", ascii_core.try_cast(dtype))
 
 
+BEYOND_LONG = 10 ** 18
+
+
+def integer_as_long(col: Column) -> Column:
+    """Value of integer text as a ``bigint``; null when ``col`` is not integer
+    text (:func:`integer_text_pattern`).
+
+    Integer text of any length counts: a value beyond the ``bigint`` range
+    reads as ``+-10**18``, which keeps it an integer and keeps it out of any
+    small range.  Plain ASCII digits, the common case, are settled by a short
+    pattern and a cast; the Unicode rule runs only for the rest."""
+    _, _, from_chars, to_chars = _unicode_tables()
+    core = F.regexp_extract(col, integer_text_pattern(), 1)
+    ascii_core = F.translate(core, from_chars, to_chars)
+    overflow = F.when(ascii_core.startswith("-"), F.lit(-BEYOND_LONG)).otherwise(F.lit(BEYOND_LONG))
+    return (F.when(col.rlike(_ASCII_INTEGER), col.cast("bigint"))
+            .when(core != "", F.coalesce(ascii_core.try_cast("bigint"), overflow)))
+
+
 def utf8_text(content: Column, strict: bool = False) -> Column:
     """Decode bytes as UTF-8.  Invalid bytes give null, or fail the job when
     ``strict`` is set.  Empty bytes give ''."""

@@ -21,6 +21,10 @@ CASES = [
     ("x 7:aa:bb y", "6-12", True),
     ("2024-01-01 ７:00:00 1", "6-12", True),
     ("2024-01-01 007:00:00 1\r", "6-12", True),
+    ("2024-01-01 " + "9" * 40 + ":00:00 1", None, True),
+    ("2024-01-01 -" + "0" * 30 + "5:00:00 1", None, True),
+    ("2024-01-01 0000000000000000000000012:00:00 1", "12-18", True),
+    (" 7:00:00 ", "6-12", True),
     ("2024-01-01 06:00 1", None, False),
     ("2024-01-01 xx:00:00 1", None, False),
     ("2024-01-01 1.5:00:00 1", None, False),
