@@ -45,7 +45,7 @@ def weighted_mean(log: DataFrame) -> DataFrame:
     )
 
 
-def running_mean(log: DataFrame, phase: str = "train", every: int = 10, n_ranges: int = 64) -> DataFrame:
+def running_mean(log: DataFrame, phase: str = "train", every: int = 10, n_ranges: int | None = None) -> DataFrame:
     """Per training step: its loss and accuracy and their running n-weighted
     means from step 0 of the same epoch, reported for steps divisible by
     ``every``.  Order is the logical step, never the logging time."""

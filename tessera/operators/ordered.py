@@ -17,16 +17,24 @@ from pyspark.sql import functions as F
 from tessera.session import shared_root
 
 
-def _ranged(df: DataFrame, keys: Sequence[str], n_ranges: int) -> DataFrame:
+def range_count(df: DataFrame) -> int:
+    """How many ranges to cut rows into: the session's shuffle width (sized
+    for the data by whoever runs the job) and at least the cluster's cores."""
+    spark = df.sparkSession
+    width = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(width, spark.sparkContext.defaultParallelism)
+
+
+def _ranged(df: DataFrame, keys: Sequence[str], n_ranges: int | None) -> DataFrame:
     """The rows range-partitioned with their range number, written once to the
     shared checkpoint folder: the numbering and the offsets both read this copy,
     so the input is not computed twice and lost executors do not change it."""
     shared_root(df.sparkSession)
-    ranged = df.repartitionByRange(n_ranges, *keys).withColumn("_range", F.spark_partition_id())
+    ranged = df.repartitionByRange(n_ranges or range_count(df), *keys).withColumn("_range", F.spark_partition_id())
     return ranged.checkpoint(eager=True)
 
 
-def global_positions(df: DataFrame, group: str, order_cols: Sequence[str], n_ranges: int) -> DataFrame:
+def global_positions(df: DataFrame, group: str, order_cols: Sequence[str], n_ranges: int | None = None) -> DataFrame:
     """Add ``position``: the 0-based rank of each row inside its ``group`` by
     ``order_cols`` (which must be unique within a group)."""
     ranged = _ranged(df, [group, *order_cols], n_ranges)
@@ -41,7 +49,7 @@ def global_positions(df: DataFrame, group: str, order_cols: Sequence[str], n_ran
 
 
 def running_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                 values: Mapping[str, Column], n_ranges: int) -> DataFrame:
+                 values: Mapping[str, Column], n_ranges: int | None = None) -> DataFrame:
     """Add one column per entry of ``values``: the sum of that expression over
     the rows of the same group up to and including this one in
     ``order_cols`` order (which must be unique within a group).  Nulls are

@@ -52,7 +52,7 @@ def train_test_split(df: DataFrame, key: str, seed: int, weights: Sequence[float
 
 
 def assign_batches(examples: DataFrame, id_col: str, split_col: str, epoch: int, seed: int,
-                   batch_size: int = 32, shuffled_split: str = "train", n_ranges: int = 64) -> DataFrame:
+                   batch_size: int = 32, shuffled_split: str = "train", n_ranges: int | None = None) -> DataFrame:
     """Number examples into batches per split: ``position`` and ``batch``.
 
     The shuffled split is ordered by a hash of (seed, epoch, id), so the order

@@ -67,13 +67,20 @@ def image_folder(spark: SparkSession, base: str) -> image_io.ImageFolder:
     return image_io.read_image_folder(spark, base, PHOTO_ROOTS)
 
 
-def read_image_folder(spark: SparkSession, base: str) -> DataFrame:
-    """Every decodable image with its split, class folder and label; the number
-    of files that did not decode is logged."""
+def read_image_folder(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Every decodable image with its split, class folder and label.
+
+    The images are decoded once: their description (no pixels) is written to
+    ``<out>/images`` and the number of files that did not decode is the file
+    count minus that table's row count, logged as a report."""
     folder = image_folder(spark, base)
-    n_bad = image_io.undecoded_files(folder).count()
+    out = f"{out_dir or new_work_dir(spark, 'image-folder')}/images"
+    folder.images.select("path", "split", "class_name", "label", "height", "width", "channels").write.mode(
+        "errorifexists").parquet(out)
+    images = spark.read.parquet(out)
+    n_bad = folder.files.count() - images.count()
     log.warning("image files that did not decode: %d", n_bad)
-    return folder.images.select("path", "split", "class_name", "label", "height", "width", "channels")
+    return images
 
 
 def photo_class_balance(spark: SparkSession, base: str) -> DataFrame:

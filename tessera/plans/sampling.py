@@ -30,8 +30,7 @@ def assign_batches(spark: SparkSession, tables_dir: str, epoch: int = 0, seed: i
     """Batch numbers of every distinct image for one epoch: training images in
     an order reshuffled per epoch, test images in id order."""
     images = _distinct_images(spark, tables_dir, ["image_id", "split"])
-    parts = max(8, spark.sparkContext.defaultParallelism)
-    return SP.assign_batches(images, "image_id", "split", epoch, seed, batch_size, "train", parts)
+    return SP.assign_batches(images, "image_id", "split", epoch, seed, batch_size, "train")
 
 
 # DuckDB statements stating the same results over ``digit_images``.
