@@ -9,6 +9,7 @@ from tessera.operators import logs as L
 from tessera.plans import logs as jobs
 from oracle import assert_same
 
+# made-up log lines for the test: (line, expected bucket, well formed)
 CASES = [
     ("2024-01-01 00:00:00 1", "0-6", True),
     ("2024-01-01 05:59:59 1", "0-6", True),

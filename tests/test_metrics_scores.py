@@ -15,6 +15,7 @@ from tessera.operators import metrics as M
 from tessera.plans import scores as score_jobs
 from tessera.plans import training_logs as log_jobs
 
+# the training-log rows below are made up for the tests
 LOG_SCHEMA = "run_id string, epoch int, step int, phase string, n bigint, loss double, accuracy double"
 
 

@@ -12,7 +12,7 @@ from tessera.operators import lines as LC
 from tessera.plans import objects as jobs
 from tessera.sources import objects as obj_io
 
-# content, LF count, reader lines
+# made-up object contents for the test: content, LF count, reader lines
 CASES = [
     (b"a\nb\n", 2, 2), (b"a\nb", 1, 2), (b"a\n\nb\n", 3, 3), (b"a\n\nb", 2, 3), (b"\n", 1, 1),
     (b"a\r\nb\r\n", 2, 2), (b"a\rb\r", 0, 2), (b"", 0, 0), (b"\xef\xbb\xbfh\r\n\r\n", 2, 2),
