@@ -103,3 +103,16 @@ def test_digit_job_scores_and_evaluation(spark, small_dir, tmp_path):
     ev = {r.label: r for r in jobs.evaluate_saved_network(spark, small_dir, weights).collect()}
     assert set(ev) == set(range(10)) | {None}
     assert ev[None].n == scored.count() == sum(ev[k].n for k in range(10))
+
+
+def test_tree_merge_equals_weighted_mean(spark):
+    rng = np.random.default_rng(1)
+    shards = 37
+    values = rng.normal(size=(shards, 5))
+    n = rng.integers(1, 50, shards)
+    rows = [("param", "w", 0, s, int(n[s]), (values[s] * n[s]).tolist()) for s in range(shards)]
+    df = spark.createDataFrame(rows, T.MERGED)
+    merged = T.merge_shards(df, shards, fan_in=4).collect()
+    assert len(merged) == 1 and merged[0]["n"] == n.sum()
+    np.testing.assert_allclose(np.array(merged[0]["values"]) / merged[0]["n"],
+                               (values * n[:, None]).sum(axis=0) / n.sum(), atol=1e-12)
