@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from oracle import normalized
@@ -87,3 +88,31 @@ def test_stream_predict_equals_batch_scoring(spark, mid_dir, tmp_path):
                                           F.col("predictedLabel").alias("predicted_label"))
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_redeliveries_across_batches_are_dropped(spark, mid_dir, tmp_path):
+    topic = str(tmp_path / "topic")
+    msgs = spark.read.parquet(f"{mid_dir}/topic_messages.parquet")
+    # five files in delivery order, so a redelivery may land in a later batch
+    ordered = msgs.withColumn("part", F.floor(F.percent_rank().over(Window.orderBy("delivered_at")) * 5).cast("int"))
+    ordered.write.partitionBy("part").parquet(topic)
+    sub = core.Subscription(str(tmp_path / "subs"), "batched")
+    stream = core.read_stream(spark, topic, S.MESSAGE_SCHEMA, max_files_per_trigger=1)
+    core.run_to_end(S.subscribe(spark, stream, sub))
+    got = spark.read.parquet(sub.sink)
+    assert got.count() == got.select("message_id").distinct().count()
+    assert got.count() == msgs.select("message_id").distinct().count()
+
+
+def test_live_subscriber_stops_cleanly(spark, small_dir, tmp_path):
+    sub = core.Subscription(str(tmp_path), "live")
+    stream = core.read_stream(spark, jobs._table_path(small_dir, "topic_messages"), S.MESSAGE_SCHEMA)
+    query = S.subscribe(spark, stream, sub, available_now=False)
+    query.processAllAvailable()
+    core.cancel(query)
+    assert not query.isActive and query.exception() is None
+    n = spark.read.parquet(sub.sink).count()
+    again = S.subscribe(spark, core.read_stream(spark, jobs._table_path(small_dir, "topic_messages"),
+                                                S.MESSAGE_SCHEMA), sub)
+    core.run_to_end(again)
+    assert spark.read.parquet(sub.sink).count() == n
