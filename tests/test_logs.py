@@ -139,3 +139,14 @@ def test_write_counts_refuses_existing(spark, tmp_path):
     with pytest.raises(Exception):
         write_counts(df, str(out))
     assert (out / "keep.txt").read_text() == "x"
+
+
+def test_one_pass_quarantine_and_counts(spark, odd_dir):
+    lines = spark.read.parquet(f"{odd_dir}/log_lines.parquet")
+    bad, observation = L.quarantine_with_counts(lines)
+    n_bad = bad.count()
+    got = sorted(L.observed_counts(observation), key=repr)
+    want = sorted(((r.bucket, r.n) for r in L.time_of_day_histogram(lines, strict=False).collect()), key=repr)
+    assert got == want
+    assert n_bad == L.malformed_lines(lines).count()
+    assert n_bad + sum(n for _, n in got) == lines.count()
