@@ -116,3 +116,21 @@ def test_tree_merge_equals_weighted_mean(spark):
     assert len(merged) == 1 and merged[0]["n"] == n.sum()
     np.testing.assert_allclose(np.array(merged[0]["values"]) / merged[0]["n"],
                                (values * n[:, None]).sum(axis=0) / n.sum(), atol=1e-12)
+
+
+def test_full_batch_step_is_the_same_on_one_and_four_shards(spark):
+    df, _, _ = _examples(spark, n=240)
+    opt = N.Optimizer("sgd", rate=0.1)
+    start = N.init_params(SMALL_DENSE, 9)
+    results = []
+    for per_shard in (240, 60):
+        trainer = T.NetworkTrainer(spark, SMALL_DENSE, seed=9, batch_size=1000, rows_per_shard=per_shard)
+        placed = trainer.place(df)
+        assert placed.rdd.getNumPartitions() == 240 // per_shard
+        params, _, res = trainer.epoch(placed, {k: v.copy() for k, v in start.items()}, {}, opt, 0)
+        results.append((params, res))
+        placed.unpersist()
+    (one, r1), (four, r4) = results
+    for k in one:
+        np.testing.assert_allclose(one[k], four[k], atol=1e-12)
+    assert abs(r1.loss - r4.loss) < 1e-12 and r1.n == r4.n == 240
