@@ -150,3 +150,38 @@ def test_one_pass_quarantine_and_counts(spark, odd_dir):
     assert got == want
     assert n_bad == L.malformed_lines(lines).count()
     assert n_bad + sum(n for _, n in got) == lines.count()
+
+
+def _python_bucket(line: str):
+    """Brute-force reading of one log line, straight from the rule."""
+    import re
+
+    fields = line.split(" ")
+    if len(fields) != 3:
+        return False, None
+    pieces = fields[1].split(":")
+    if len(pieces) != 3 or not re.fullmatch(r"\s*[+-]?\d+\s*", pieces[0]):
+        return False, None
+    hour = int(pieces[0])
+    for lo, hi in zip(L.DEFAULT_EDGES[:-1], L.DEFAULT_EDGES[1:]):
+        if lo <= hour < hi:
+            return True, f"{lo}-{hi}"
+    return True, None
+
+
+def test_parser_agrees_with_brute_force(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # made-up lines drawn from the characters that matter to the rule
+    alphabet = st.sampled_from(list(" ::0123456789-+\t\r x٣７  "))
+    lines = st.lists(st.text(alphabet, max_size=14), min_size=50, max_size=50)
+
+    @settings(max_examples=6, deadline=None)
+    @given(lines)
+    def check(values):
+        got = L.with_buckets(_lines(spark, values)).orderBy("line_no").collect()
+        for row, value in zip(got, values):
+            assert (row.ok, row.bucket) == _python_bucket(value), repr(value)
+
+    check()
