@@ -128,7 +128,8 @@ def score_images(spark: SparkSession, tables_dir: str, weights: str | None = Non
     return score_digits(spark, tables_dir, params)
 
 
-def _prob_loss(scored: DataFrame) -> Column:
+def _prob_loss() -> Column:
+    """Per-row cross-entropy of the softmax output at the true label."""
     return cross_entropy_from_probs(F.col("scores"), F.col("label"))
 
 
@@ -137,7 +138,7 @@ def evaluate_saved_network(spark: SparkSession, tables_dir: str, weights: str |
     cross-entropy and accuracy of a saved network on the held-out split."""
     params = T.load_weights(spark, _digit_weights(spark, tables_dir, weights))
     scored = score_digits(spark, tables_dir, params)
-    rows = scored.select("label", _prob_loss(scored).alias("loss"),
+    rows = scored.select("label", _prob_loss().alias("loss"),
                          (F.col("prediction") == F.col("label")).cast("double").alias("correct"))
     per_label = rows.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.avg("loss").alias("loss"),
                                           F.avg("correct").alias("accuracy"))
@@ -161,7 +162,7 @@ def digit_mlp_training(spark: SparkSession, tables_dir: str, out_dir: str | None
         T.save_weights(spark, params, f"{out}/{stage}/weights")
         scored = T.score(spark, test, N.DIGIT_MLP, params, probabilities=True).withColumn(
             "prediction", argmax(F.col("scores")))
-        m = scored.agg(F.count(F.lit(1)).alias("n"), F.avg(_prob_loss(scored)).alias("loss"),
+        m = scored.agg(F.count(F.lit(1)).alias("n"), F.avg(_prob_loss()).alias("loss"),
                        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
         results.append((stage, int(m["n"]), m["loss"], m["acc"]))
     return spark.createDataFrame(results, "stage string, n_test bigint, loss double, accuracy double")
