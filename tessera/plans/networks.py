@@ -140,14 +140,14 @@ def evaluate_saved_network(spark: SparkSession, tables_dir: str, weights: str |
     scored = score_digits(spark, tables_dir, params)
     rows = scored.select("label", _prob_loss().alias("loss"),
                          (F.col("prediction") == F.col("label")).cast("double").alias("correct"))
-    per_label = rows.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.avg("loss").alias("loss"),
-                                          F.avg("correct").alias("accuracy"))
-    grid = spark.range(10).select(F.col("id").cast("int").alias("label"))
-    per_label = grid.join(per_label, "label", "left").select(
-        "label", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "loss", "accuracy")
-    overall = rows.agg(F.count(F.lit(1)).alias("n"), F.avg("loss").alias("loss"),
-                       F.avg("correct").alias("accuracy")).select(F.lit(None).cast("int").alias("label"), "*")
-    return per_label.unionByName(overall)
+    # one aggregation gives both the per-label rows and the total (label null)
+    rolled = rows.rollup("label").agg(F.count(F.lit(1)).alias("n"), F.avg("loss").alias("loss"),
+                                      F.avg("correct").alias("accuracy"))
+    keys = spark.range(10).select(F.col("id").cast("int").alias("label")).unionByName(
+        spark.createDataFrame([(None,)], "label int"))
+    joined = keys.join(rolled, keys["label"].eqNullSafe(rolled["label"]), "left")
+    return joined.select(keys["label"], F.coalesce(rolled["n"], F.lit(0)).cast("bigint").alias("n"),
+                         rolled["loss"], rolled["accuracy"])
 
 
 def digit_mlp_training(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
