@@ -20,15 +20,18 @@ def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "text_objects").select("name", "content")
 
 
-def count_object_lines(spark: SparkSession, tables_dir: str, invalid_dir: str | None = None) -> DataFrame:
+def count_object_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """LF bytes per stored object (null for content that is not UTF-8).
 
-    The names of objects that are not valid UTF-8 are written to
-    ``invalid_dir`` (a new folder by default) as a Parquet list."""
-    objects = _objects(spark, tables_dir)
-    LC.invalid_utf8_objects(objects).write.mode("errorifexists").parquet(
-        invalid_dir or new_work_dir(spark, "invalid-utf8"))
-    return LC.object_line_counts(objects)
+    The contents are read once: the counts are written to ``<out>/counts``,
+    and the names of objects that are not valid UTF-8 (the rows without a
+    count) are listed from that table into ``<out>/invalid_utf8``."""
+    out = out_dir or new_work_dir(spark, "object-line-counts")
+    LC.object_line_counts(_objects(spark, tables_dir)).write.mode("errorifexists").parquet(f"{out}/counts")
+    counts = spark.read.parquet(f"{out}/counts")
+    counts.where(F.col("n_lines").isNull()).select("name").write.mode("errorifexists").parquet(
+        f"{out}/invalid_utf8")
+    return counts
 
 
 def count_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
