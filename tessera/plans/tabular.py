@@ -33,11 +33,13 @@ SHORT_FEATURES = ["sl", "sw", "pl", "pw"]
 def read_table(spark: SparkSession, tables_dir: str, name: str = TABLE, fmt: str = "parquet",
                options: dict[str, str] | None = None) -> DataFrame:
     """A named warehouse table with its own schema; the format (``parquet``,
-    ``bigquery``, ``jdbc``, ...) and its options are parameters."""
+    ``bigquery``, ``jdbc``, ...) and its options are parameters.  Parquet
+    tables are ``<tables_dir>/<name>.parquet``; JDBC sources take the name as
+    ``dbtable``, other connectors as ``table``."""
     reader = spark.read.format(fmt).options(**(options or {}))
     if fmt == "parquet":
         return reader.load(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return reader.option("table", name).load()
+    return reader.option("dbtable" if fmt == "jdbc" else "table", name).load()
 
 
 def rename_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,10 +97,15 @@ class Subscription:
 
 
 def write_files(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-                processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
-    """Start an exactly-once Parquet file sink (its commit log records each
-    batch after the files are written)."""
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink)
+                processing_time: str | None = None, name: str | None = None, fmt: str = "parquet",
+                options: dict[str, str] | None = None) -> StreamingQuery:
+    """Start a streaming sink.  The default Parquet file sink is exactly-once
+    (its commit log records each batch after the files are written); another
+    format (``kafka`` with ``kafka.bootstrap.servers`` and ``topic`` options,
+    for instance) gets ``options`` and no ``path``."""
+    writer = stream.writeStream.format(fmt).option("checkpointLocation", checkpoint).options(**(options or {}))
+    if fmt == "parquet":
+        writer = writer.option("path", sink)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

@@ -49,14 +49,21 @@ def new_object_notices(events: DataFrame, bucket: str) -> DataFrame:
 
 
 def publish_arrivals(spark: SparkSession, events: DataFrame, topic: str, checkpoint: str, bucket: str,
-                     available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True, fmt: str = "parquet",
+                     options: dict[str, str] | None = None) -> StreamingQuery:
     """Publish one message per new-object notification into the ``topic``
     folder: ``event_id``, ``value`` (the object name as UTF-8 bytes) and
-    ``publish_time``.  The topic is created only if it does not exist."""
-    core.ensure_folder(spark, topic)
+    ``publish_time``.  The topic folder is created only if it does not exist.
+
+    With ``fmt='kafka'`` the messages go to a broker instead (``key`` is the
+    event id, ``value`` the name); the broker's topic must exist."""
     messages = new_object_notices(events, bucket).select(
         "event_id", F.encode(F.col("name"), "UTF-8").alias("value"), "publish_time")
-    return core.write_files(messages, topic, checkpoint, available_now, name=None)
+    if fmt == "kafka":
+        keyed = messages.select(F.encode(F.col("event_id"), "UTF-8").alias("key"), "value")
+        return core.write_files(keyed, topic, checkpoint, available_now, fmt=fmt, options=options)
+    core.ensure_folder(spark, topic)
+    return core.write_files(messages, topic, checkpoint, available_now)
 
 
 def subscribe(spark: SparkSession, messages: DataFrame, subscription: core.Subscription,
