@@ -10,6 +10,8 @@ harmless.
 from __future__ import annotations
 
 import logging
+import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -114,28 +116,50 @@ def write_files(stream: DataFrame, sink: str, checkpoint: str, available_now: bo
 
 
 def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id}"
+    """A new folder for one attempt at storing batch ``batch_id``; attempt
+    names sort in the order they were made."""
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return f"{root.rstrip('/')}/batch_id={batch_id}/attempt={attempt}"
 
 
 def idempotent_batch_writer(sink: str, transform: Callable[[DataFrame], DataFrame] | None = None,
                             after_write: Callable[[int], None] | None = None):
-    """A ``foreachBatch`` function that writes each batch to its own folder
-    ``<sink>/batch_id=<n>``, replacing what an earlier attempt of the same
-    batch left there, so a replayed batch is stored once.  ``after_write``
-    runs after the write and before Spark records the batch as done."""
+    """A ``foreachBatch`` function that stores each attempt at a batch in a
+    new folder ``<sink>/batch_id=<n>/attempt=<a>`` and deletes nothing.  A
+    replayed batch (same offsets, so the same rows) gets a second attempt;
+    :func:`read_batches` reads only the newest attempt of every batch, so the
+    batch counts once.  ``after_write`` runs after the write and before Spark
+    records the batch as done."""
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(batch_folder(sink, batch_id))
+        out.write.mode("errorifexists").parquet(batch_folder(sink, batch_id))
         if after_write:
             after_write(batch_id)
     return write
 
 
+def _stored(spark: SparkSession, sink: str) -> DataFrame:
+    """Rows of the newest attempt of every batch, with ``batch_id``."""
+    stored = spark.read.parquet(sink)
+    newest = stored.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return stored.join(newest, ["batch_id", "attempt"])
+
+
 def read_batches(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
     """Everything written by :func:`idempotent_batch_writer` (empty if nothing)."""
     if not exists(spark, sink):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(sink).select(*schema.fieldNames())
+    return _stored(spark, sink).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def read_latest_batch(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
+    """The rows of the newest batch written by :func:`idempotent_batch_writer`
+    (a complete-mode snapshot, for instance)."""
+    if not exists(spark, sink):
+        return spark.createDataFrame([], schema)
+    stored = _stored(spark, sink)
+    last = stored.agg(F.max("batch_id").alias("batch_id"))
+    return stored.join(last, "batch_id").select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:

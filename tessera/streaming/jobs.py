@@ -80,10 +80,10 @@ def consume(spark: SparkSession, messages: DataFrame, subscription: core.Subscri
             available_now: bool = True) -> StreamingQuery:
     """Run ``work`` on each message once and store its rows.
 
-    A batch is stored in its own folder, replacing any earlier attempt of the
-    same batch, and only then acknowledged (recorded in the commit log).  A
-    batch that fails in between is replayed from the same offsets on restart
-    and stored again in the same place, so nothing is stored twice."""
+    A batch is stored in a new folder and only then acknowledged (recorded in
+    the commit log).  A batch that fails in between is replayed from the same
+    offsets on restart and stored as a second attempt of the same batch;
+    readers take one attempt per batch, so nothing counts twice."""
     subscription.ensure(spark)
     once = core.once_per_key(messages, "message_id", "publish_time")
     writer = core.idempotent_batch_writer(subscription.sink, work, after_write)
@@ -138,7 +138,7 @@ def stream_quarantine(lines: DataFrame, sink: str, checkpoint: str, available_no
 def stream_histogram(lines: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Running counts of well-formed lines per bucket, kept in the query's
     state; after each batch the whole (small) table is stored under its batch
-    id, replacing an earlier attempt of that batch."""
+    id (a replayed batch stores the same snapshot again)."""
     counts = L.time_of_day_histogram(lines.select("value"), strict=False)
     ws = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
           .foreachBatch(core.idempotent_batch_writer(sink)))
@@ -151,11 +151,7 @@ def latest_counts(spark: SparkSession, sink: str) -> DataFrame:
     schema = StructType.fromJson({"type": "struct", "fields": [
         {"name": "bucket", "type": "string", "nullable": True, "metadata": {}},
         {"name": "n", "type": "long", "nullable": True, "metadata": {}}]})
-    if not core.exists(spark, sink):
-        return spark.createDataFrame([], schema)
-    snapshots = spark.read.parquet(sink)
-    newest = snapshots.agg(F.max("batch_id").alias("batch_id"))
-    return snapshots.join(newest, "batch_id").select("bucket", "n")
+    return core.read_latest_batch(spark, sink, schema)
 
 
 def stream_predict(model: PipelineModel, rows: DataFrame, names: list[str], features: list[str], id_col: str,
