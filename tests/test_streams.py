@@ -66,6 +66,9 @@ def test_consume_after_failure_equals_clean_run(spark, mid_dir, tmp_path):
     clean = jobs.consume(spark, mid_dir, str(tmp_path / "b"), fail_batch=None)
     assert _rows(failed) == _rows(clean)
     assert failed.select("message_id").distinct().count() == failed.count()
+    # the failed attempt's files are kept, not deleted; only one attempt is read
+    attempts = os.listdir(tmp_path / "a" / "payload-text" / "messages" / "batch_id=0")
+    assert len([a for a in attempts if a.startswith("attempt=")]) == 2
 
 
 def test_publish_drops_redeliveries_and_other_events(spark, odd_dir, tmp_path):
