@@ -127,7 +127,9 @@ def stream_predict(spark: SparkSession, tables_dir: str, work_dir: str | None =
 
     Without ``model_dir`` the tabular job is fitted and saved first."""
     if model_dir is None:
-        model_dir = tabular.FittedJob(spark, tables_dir).model_dir
+        job = tabular.FittedJob(spark, tables_dir)
+        model_dir = job.model_dir
+        job.close()
     work = _work(spark, work_dir, "stream-predict")
     model = PipelineModel.load(model_dir)
     rows = core.read_stream(spark, _table_path(tables_dir, tabular.TABLE), S.MEASUREMENT_SCHEMA)

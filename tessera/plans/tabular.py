@@ -122,6 +122,16 @@ class FittedJob:
         out = TB.scored(model or self.model, self.test_rows(), "id")
         return out.withColumnRenamed("id", "specimen_id")
 
+    def close(self) -> None:
+        """Release the cached rows."""
+        self.rows.unpersist()
+
+
+def _small(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """A result of a few rows (one per class at most), computed now so the
+    job's cache can be released."""
+    return spark.createDataFrame(df.collect(), df.schema)
+
 
 def _correct() -> F.Column:
     return (F.col("prediction") == F.col("label")).cast("double")
@@ -132,17 +142,22 @@ def flower_forest_error(spark: SparkSession, tables_dir: str, seed: int = SEED)
     job = FittedJob(spark, tables_dir, seed)
     log.info("tabular pipeline saved to %s", job.model_dir)
     preds = job.predictions(PipelineModel.load(job.model_dir))
-    return preds.agg(F.lit(job.n_train).cast("bigint").alias("n_train"), F.count(F.lit(1)).alias("n_test"),
-                     F.avg(_correct()).alias("accuracy")).withColumn("error", 1 - F.col("accuracy"))
+    out = _small(spark, preds.agg(F.lit(job.n_train).cast("bigint").alias("n_train"),
+                                  F.count(F.lit(1)).alias("n_test"), F.avg(_correct()).alias("accuracy"))
+                 .withColumn("error", 1 - F.col("accuracy")))
+    job.close()
+    return out
 
 
 def forest_per_class_accuracy(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """Held-out recall per class index."""
     job = FittedJob(spark, tables_dir, seed)
     names = F.array(*[F.lit(x) for x in job.labels])
-    return job.predictions().groupBy(F.col("label").alias("idx")).agg(
+    out = _small(spark, job.predictions().groupBy(F.col("label").alias("idx")).agg(
         F.count(F.lit(1)).alias("n"), F.avg(_correct()).alias("accuracy")).select(
-        "idx", F.get(names, F.col("idx")).alias("species"), "n", "accuracy")
+        "idx", F.get(names, F.col("idx")).alias("species"), "n", "accuracy"))
+    job.close()
+    return out
 
 
 def train_forest(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
@@ -150,15 +165,22 @@ def train_forest(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Data
     job = FittedJob(spark, tables_dir, seed)
     forest = TB.forest_of(job.model)
     depth = max(t.depth for t in forest.trees)
-    return job.predictions().agg(F.lit(forest.getNumTrees).cast("int").alias("n_trees"),
-                                 F.lit(depth).cast("int").alias("max_depth"),
-                                 F.avg(_correct()).alias("test_accuracy"))
+    out = _small(spark, job.predictions().agg(F.lit(forest.getNumTrees).cast("int").alias("n_trees"),
+                                              F.lit(depth).cast("int").alias("max_depth"),
+                                              F.avg(_correct()).alias("test_accuracy")))
+    job.close()
+    return out
 
 
-def predict(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
-    """Held-out rows scored by the fitted pipeline."""
-    return FittedJob(spark, tables_dir, seed).predictions().select(
-        "specimen_id", "label", "probability", "prediction", "predicted_label")
+def predict(spark: SparkSession, tables_dir: str, seed: int = SEED, out_dir: str | None = None) -> DataFrame:
+    """Held-out rows scored by the fitted pipeline, written to
+    ``<out>/predictions`` and read back."""
+    job = FittedJob(spark, tables_dir, seed)
+    out = f"{out_dir or new_work_dir(spark, 'tabular-predictions')}/predictions"
+    job.predictions().select("specimen_id", "label", "probability", "prediction", "predicted_label").write.mode(
+        "errorifexists").parquet(out)
+    job.close()
+    return spark.read.parquet(out)
 
 
 def fit_tabular_model(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
@@ -169,6 +191,7 @@ def fit_tabular_model(spark: SparkSession, tables_dir: str, seed: int = SEED) ->
     before = TB.scored(job.model, job.rows, "id")
     after = TB.scored(reloaded, job.rows, "id")
     mismatched = before.exceptAll(after).count()
+    job.close()
     if mismatched:
         raise RuntimeError(f"reloaded tabular model scores {mismatched} rows differently")
     roles = [(i, role) for i, role in enumerate(TB.ROLES[: len(reloaded.stages)])]
