@@ -185,3 +185,14 @@ def test_parser_agrees_with_brute_force(spark):
             assert (row.ok, row.bucket) == _python_bucket(value), repr(value)
 
     check()
+
+
+def test_histogram_over_text_files_equals_table(spark, small_dir, tmp_path):
+    from tessera.sources import text as text_io
+
+    table = spark.read.parquet(f"{small_dir}/log_lines.parquet")
+    folder = str(tmp_path / "logs")
+    text_io.write_lines(table, "value", folder)
+    from_text = jobs.time_of_day_histogram_tolerant(spark, small_dir, str(tmp_path / "a"), text_dir=folder)
+    from_table = jobs.time_of_day_histogram_tolerant(spark, small_dir, str(tmp_path / "b"))
+    assert sorted(map(tuple, from_text.collect()), key=repr) == sorted(map(tuple, from_table.collect()), key=repr)
