@@ -80,27 +80,6 @@ def integer_text_pattern() -> str:
 _ASCII_INTEGER = "^[0-9]{1,18}$"
 
 
-def is_integer_text(col: Column) -> Column:
-    """True when ``col`` reads as an integer under :func:`integer_text_pattern`.
-
-    Plain ASCII digits, the common case, are settled by a cheap pattern before
-    the full Unicode rule runs."""
-    return F.when(col.rlike(_ASCII_INTEGER), F.lit(True)).otherwise(
-        F.coalesce(col.rlike(integer_text_pattern()), F.lit(False)))
-
-
-def integer_value(col: Column, dtype: str = "decimal(38,0)") -> Column:
-    """Numeric value of integer text (null when it is not integer text).
-
-    Digits of other scripts are mapped to ASCII first, so full-width ``'７'``
-    reads as 7 and ``'007'`` as 7.  Values too large for ``dtype`` are null.
-    """
-    _, _, from_chars, to_chars = _unicode_tables()
-    core = F.regexp_extract(col, integer_text_pattern(), 1)
-    ascii_core = F.translate(core, from_chars, to_chars)
-    return F.when(col.rlike(_ASCII_INTEGER), col.try_cast(dtype)).when(core != "", ascii_core.try_cast(dtype))
-
-
 BEYOND_LONG = 10 ** 18
 
 

@@ -28,8 +28,6 @@ from pyspark.sql.types import ArrayType, DoubleType
 from tessera.operators.sampling import hash_fraction
 from tessera.session import ship_package
 
-TENSOR_COLUMNS = ["id", "label", "channels", "height", "width", "pixels"]
-
 # Per-channel mean and spread of the ImageNet photos, used to undo a
 # normalisation for viewing (R, G, B).
 VIEW_MEAN = (0.485, 0.456, 0.406)

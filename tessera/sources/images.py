@@ -100,8 +100,3 @@ def class_index(files: DataFrame) -> DataFrame:
     folders = files.select("split", "class_name").distinct()
     w = Window.partitionBy("split").orderBy("class_name")
     return folders.withColumn("label", (F.row_number().over(w) - 1).cast("int"))
-
-
-def undecoded_files(folder: ImageFolder) -> DataFrame:
-    """Files that did not decode as images: ``path, split, class_name``."""
-    return folder.files.join(folder.images.select("path"), "path", "left_anti")

@@ -177,7 +177,3 @@ def cancel(query: StreamingQuery) -> None:
     if query.isActive:
         query.stop()
     query.awaitTermination()
-
-
-def with_columns_of(df: DataFrame, schema: StructType) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
