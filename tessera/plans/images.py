@@ -31,6 +31,21 @@ def well_shaped_digits(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
     return raw.where(good), raw.where(~good)
 
 
+def digit_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per split and label of the digit set: distinct well-shaped images,
+    distinct images with a wrong pixel count, and extra copies of rows, to
+    check the set before training.  One aggregate on the image id, then one
+    on (split, label)."""
+    raw = table(spark, tables_dir, "digit_images")
+    good = F.octet_length("pixels") == F.col("height") * F.col("width")
+    per_image = raw.groupBy("image_id").agg(F.first("split").alias("split"), F.first("label").alias("label"),
+                                            F.first(good).alias("good"), F.count(F.lit(1)).alias("copies"))
+    return per_image.groupBy("split", "label").agg(
+        F.count(F.when(F.col("good"), 1)).alias("n_images"),
+        F.count(F.when(~F.col("good"), 1)).alias("n_bad"),
+        F.sum(F.col("copies") - 1).cast("bigint").alias("n_copies"))
+
+
 def digit_tensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tensor table of the distinct, well-shaped digit images (not stored)."""
     good, _ = well_shaped_digits(spark, tables_dir)
@@ -157,3 +172,11 @@ SELECT id, label, height, width,
                       lambda i: CASE WHEN norms[i % width + 1] > 0 THEN p[i + 1] / norms[i % width + 1] ELSE 0.0 END)
          AS pixels
 FROM n"""
+
+DIGIT_CLASS_BALANCE_SQL = """
+WITH i AS (SELECT image_id, any_value(split) AS split, any_value(label) AS label,
+                  any_value(octet_length(pixels) = height * width) AS good, count(*) AS copies
+           FROM digit_images GROUP BY image_id)
+SELECT split, label, count(*) FILTER (WHERE good) AS n_images, count(*) FILTER (WHERE NOT good) AS n_bad,
+       sum(copies - 1)::BIGINT AS n_copies
+FROM i GROUP BY split, label"""

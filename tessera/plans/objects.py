@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import utf8_bytes, utf8_text
+from tessera.functions.text import count_lf, utf8_bytes, utf8_text
 from tessera.operators import lines as LC
 from tessera.session import new_work_dir, table
 from tessera.sources import objects as obj_io
@@ -44,6 +44,28 @@ def line_count_methods_compare(spark: SparkSession, tables_dir: str) -> DataFram
     return LC.compare_line_counts(_objects(spark, tables_dir))
 
 
+def arrival_day(name: F.Column) -> F.Column:
+    """``YYYY-MM-DD`` from an object name ``<prefix>/YYYY/MM/DD/<file>``;
+    null for names without such folders."""
+    folders = F.regexp_extract(name, r"(?:^|/)(\d{4}/\d{2}/\d{2})/[^/]*$", 1)
+    return F.when(folders != "", F.translate(folders, "/", "-"))
+
+
+def object_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival day (from the date folders in object names): objects,
+    bytes, empty objects, objects that are not UTF-8, and LF bytes in the
+    valid ones, to watch a landing bucket before counting its lines."""
+    objects = _objects(spark, tables_dir)
+    content = F.col("content")
+    valid = F.is_valid_utf8(content.cast("string"))
+    return objects.groupBy(arrival_day(F.col("name")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_objects"),
+        F.sum(F.octet_length(content)).cast("bigint").alias("bytes"),
+        F.count(F.when(F.octet_length(content) == 0, 1)).alias("n_empty"),
+        F.count(F.when(~valid, 1)).alias("n_not_utf8"),
+        F.coalesce(F.sum(F.when(valid, count_lf(content))), F.lit(0)).cast("bigint").alias("n_lf"))
+
+
 def payload_text(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Message payloads as UTF-8 text and whether the text encodes back to the
     same bytes; ``strict`` fails the job on a payload that is not UTF-8."""
@@ -102,3 +124,11 @@ READ_OBJECTS_SQL = "SELECT name, size AS length, content FROM text_objects"
 PAYLOAD_TEXT_SQL = """
 SELECT message_id, delivery_attempt, try(decode(data)) AS text,
        coalesce(encode(try(decode(data))) = data, false) AS round_trip FROM topic_messages"""
+
+OBJECT_ARRIVAL_SQL = _BYTES_SQL + r"""
+SELECT replace(nullif(regexp_extract(c.name, '(^|/)(\d{4}/\d{2}/\d{2})/[^/]*$', 2), ''), '/', '-') AS day,
+       count(*) AS n_objects, sum(octet_length(o.content))::BIGINT AS bytes,
+       count(*) FILTER (WHERE octet_length(o.content) = 0) AS n_empty,
+       count(*) FILTER (WHERE try(decode(o.content)) IS NULL) AS n_not_utf8,
+       coalesce(sum(CASE WHEN try(decode(o.content)) IS NOT NULL THEN c.n_lf END), 0)::BIGINT AS n_lf
+FROM c JOIN text_objects o USING (name) GROUP BY 1"""

@@ -15,3 +15,10 @@ def test_reports_match_duckdb(spark, odd_dir):
 
 def test_host_histogram_matches_duckdb(spark, odd_dir):
     assert_same(logs.host_time_of_day_histogram(spark, odd_dir), odd_dir, logs.HOST_HISTOGRAM_SQL)
+
+
+def test_landing_and_digit_reports_match_duckdb(spark, odd_dir):
+    from tessera.plans import images, objects
+
+    assert_same(objects.object_arrival_report(spark, odd_dir), odd_dir, objects.OBJECT_ARRIVAL_SQL)
+    assert_same(images.digit_class_balance(spark, odd_dir), odd_dir, images.DIGIT_CLASS_BALANCE_SQL)
