@@ -45,18 +45,18 @@ def weighted_mean(log: DataFrame) -> DataFrame:
     )
 
 
-def running_mean(log: DataFrame, phase: str = "train", every: int = 10, n_ranges: int | None = None) -> DataFrame:
+def running_mean(log: DataFrame, phase: str = "train", every: int = 10, chunk: int = 4096) -> DataFrame:
     """Per training step: its loss and accuracy and their running n-weighted
     means from step 0 of the same epoch, reported for steps divisible by
     ``every``.  Order is the logical step, never the logging time."""
     steps = distinct_steps(log.where(F.col("phase") == phase))
     ok = usable_loss(F.col("loss"))
-    sums = running_sums(steps, ["run_id", "epoch"], ["step"], {
+    sums = running_sums(steps, ["run_id", "epoch"], "step", {
         "_loss_num": F.when(ok, F.col("loss") * F.col("n")),
         "_loss_den": F.when(ok, F.col("n")).cast("double"),
         "_acc_num": F.col("accuracy") * F.col("n"),
         "_acc_den": F.col("n").cast("double"),
-    }, n_ranges)
+    }, chunk)
     out = sums.select(
         "run_id", "epoch", "step", "loss",
         F.try_divide(F.col("_loss_num"), F.col("_loss_den")).alias("loss_avg"),

@@ -1,10 +1,12 @@
 """Order-dependent results (positions, running sums) without a window that
 holds a whole group in one task.
 
-Rows are range-partitioned on (group, order) into many ranges, so one large
-group is spread over several tasks.  Each range is numbered or summed on its
-own; the per-range totals (one row per group and range) give each range the
-offset of the ranges before it in its group, and the offsets are joined back.
+A group is cut into ranges of its order, so one large group is spread over
+several tasks: positions use Spark's range partitioning on (group, order);
+running sums over an integer order use ranges of consecutive values, which
+need no sampling.  Each range is numbered or summed on its own; the
+per-range totals (one row per group and range) give each range the offset of
+the ranges before it in its group, and the offsets are joined back.
 """
 
 from __future__ import annotations
@@ -48,16 +50,18 @@ def global_positions(df: DataFrame, group: str, order_cols: Sequence[str], n_ran
         .drop("_range", "_offset", "_local")
 
 
-def running_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                 values: Mapping[str, Column], n_ranges: int | None = None) -> DataFrame:
+def running_sums(df: DataFrame, group_cols: Sequence[str], order_col: str, values: Mapping[str, Column],
+                 chunk: int = 4096) -> DataFrame:
     """Add one column per entry of ``values``: the sum of that expression over
-    the rows of the same group up to and including this one in
-    ``order_cols`` order (which must be unique within a group).  Nulls are
-    skipped; the sum is null while every value so far is null."""
+    the rows of the same group up to and including this one in ``order_col``
+    order.  ``order_col`` is an integer that is unique within a group, so a
+    group is cut into ranges of ``chunk`` consecutive values (at most
+    ``chunk`` rows each) without sampling the data.  Nulls are skipped; the
+    sum is null while every value so far is null."""
     names = list(values)
-    ranged = _ranged(df, [*group_cols, *order_cols], n_ranges)
+    ranged = df.withColumn("_range", F.floor(F.col(order_col) / chunk))
     staged = ranged.select("*", *[values[k].alias(f"_v_{k}") for k in names])
-    local = Window.partitionBy(*group_cols, "_range").orderBy(*order_cols).rowsBetween(
+    local = Window.partitionBy(*group_cols, "_range").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     sums = []
     for k in names:

@@ -24,7 +24,7 @@ def _frame(spark):
 
 def test_running_sums_equal_window(spark):
     df = _frame(spark)
-    got = running_sums(df, ["g"], ["k"], {"s": F.col("v")}, n_ranges=9)
+    got = running_sums(df, ["g"], "k", {"s": F.col("v")}, chunk=100)
     w = Window.partitionBy("g").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("s", F.sum("v").over(w))
     a = {(r.g, r.k): r.s for r in got.collect()}
