@@ -196,3 +196,10 @@ def test_histogram_over_text_files_equals_table(spark, small_dir, tmp_path):
     from_text = jobs.time_of_day_histogram_tolerant(spark, small_dir, str(tmp_path / "a"), text_dir=folder)
     from_table = jobs.time_of_day_histogram_tolerant(spark, small_dir, str(tmp_path / "b"))
     assert sorted(map(tuple, from_text.collect()), key=repr) == sorted(map(tuple, from_table.collect()), key=repr)
+
+
+def test_strict_job_refuses_existing_output_before_reading(spark, small_dir, tmp_path):
+    out = tmp_path / "taken"
+    out.mkdir()
+    with pytest.raises(FileExistsError):
+        jobs.time_of_day_histogram(spark, small_dir, str(out))
