@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tessera.session import path_exists
+
 log = logging.getLogger(__name__)
 
 # How far publish times may run behind the newest one seen before a copy is
@@ -34,8 +36,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    jpath, fs = _fs(spark, path)
-    return bool(fs.exists(jpath))
+    return path_exists(spark, path)
 
 
 def ensure_folder(spark: SparkSession, path: str) -> bool:
