@@ -209,7 +209,8 @@ def test_command_line_runs_jobs(spark, small_dir, tmp_path, capsys):
     from tessera.__main__ import main
 
     assert main(["run", "logs.count_lines", small_dir, str(tmp_path / "n")]) == 0
-    assert spark.read.parquet(str(tmp_path / "n")).first().n == 4000
+    assert spark.read.parquet(str(tmp_path / "n")).first().n == spark.read.parquet(
+        f"{small_dir}/log_lines.parquet").count()
     assert main(["histogram", small_dir, str(tmp_path / "h"), "--tolerant"]) == 0
     printed = capsys.readouterr().out.strip().splitlines()
     assert len(printed) == spark.read.text(str(tmp_path / "h" / "counts")).count()
