@@ -55,14 +55,17 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def argmax(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per distinct score row, the first index of the largest logit."""
-    return _scores(spark, tables_dir).dropDuplicates(["score_id"]).select(
-        "score_id", argmax_expr(F.col("logits")).alias("prediction"))
+    """Per distinct score row, the first index of the largest logit.  Copies
+    are exact, so the index is taken first and only scalars are shuffled to
+    drop them."""
+    return _scores(spark, tables_dir).select(
+        "score_id", argmax_expr(F.col("logits")).alias("prediction")).dropDuplicates(["score_id"])
 
 
 def softmax(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per distinct score row, the class probabilities."""
-    return _scores(spark, tables_dir).dropDuplicates(["score_id"]).select(
+    """Per distinct score row, the class probabilities (only the id and the
+    scores cross the shuffle that drops copies)."""
+    return _scores(spark, tables_dir).select("score_id", "logits").dropDuplicates(["score_id"]).select(
         "score_id", softmax_expr(F.col("logits")).alias("probs"))
 
 
