@@ -62,11 +62,22 @@ def _out(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
 
 # ---------------------------------------------------------------- digit network
 
+def stored_examples(spark: SparkSession, examples: DataFrame, out: str) -> DataFrame:
+    """Write prepared network input once under ``out`` and read it back, so
+    that several stages of a job train or score from the stored table
+    instead of preparing the images again."""
+    examples.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def fit_digit_network(spark: SparkSession, tables_dir: str, optimizer: N.Optimizer = SGD, epochs: int = 10,
-                      params: N.Params | None = None, seed: int = MLP_SEED
+                      params: N.Params | None = None, seed: int = MLP_SEED, examples: DataFrame | None = None
                       ) -> tuple[N.Params, list[T.EpochResult]]:
+    """Train the dense network on the training digits (or on ``examples``
+    prepared beforehand)."""
     trainer = T.NetworkTrainer(spark, N.DIGIT_MLP, seed)
-    return trainer.fit(digit_examples(spark, tables_dir, "train"), optimizer, epochs, params)
+    train = examples if examples is not None else digit_examples(spark, tables_dir, "train")
+    return trainer.fit(train, optimizer, epochs, params)
 
 
 def train_mlp(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,11 +93,12 @@ def continue_training(spark: SparkSession, tables_dir: str, weights: str | None
     """Ten Adam epochs from the weights table ``weights`` (trained by
     :func:`train_mlp` first when not given), with a fresh optimiser state."""
     out = _out(spark, out_dir, "mlp-adam")
+    train = stored_examples(spark, digit_examples(spark, tables_dir, "train"), f"{out}/train_examples")
     if weights is None:
-        params, _ = fit_digit_network(spark, tables_dir)
+        params, _ = fit_digit_network(spark, tables_dir, examples=train)
     else:
         params = T.load_weights(spark, weights)
-    params, history = fit_digit_network(spark, tables_dir, ADAM, 10, params)
+    params, history = fit_digit_network(spark, tables_dir, ADAM, 10, params, examples=train)
     T.save_weights(spark, params, f"{out}/weights")
     return _history(spark, history)
 
@@ -154,11 +166,12 @@ def digit_mlp_training(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Whole digit job: SGD stage, then Adam stage from its weights; after
     each, the held-out loss and accuracy.  Both stages' weights are saved."""
     out = _out(spark, out_dir, "digit-mlp")
-    test = digit_examples(spark, tables_dir, "test")
+    train = stored_examples(spark, digit_examples(spark, tables_dir, "train"), f"{out}/train_examples")
+    test = stored_examples(spark, digit_examples(spark, tables_dir, "test"), f"{out}/test_examples")
     results = []
     params = None
     for stage, optimizer in (("sgd", SGD), ("adam", ADAM)):
-        params, _ = fit_digit_network(spark, tables_dir, optimizer, 10, params)
+        params, _ = fit_digit_network(spark, tables_dir, optimizer, 10, params, examples=train)
         T.save_weights(spark, params, f"{out}/{stage}/weights")
         scored = T.score(spark, test, N.DIGIT_MLP, params, probabilities=True).withColumn(
             "prediction", argmax(F.col("scores")))
