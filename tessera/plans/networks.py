@@ -218,8 +218,10 @@ def _validated_fit(spark: SparkSession, base: str, out: str, epochs: int) -> Dat
         trainer.fit(photo_examples(spark, base, "train"), CNN_SGD, epochs, rate_schedule=_cnn_schedule,
                     after_epoch=after_epoch)
         T.save_weights(spark, best["params"], f"{out}/best/weights")
-        scored = T.score(spark, val, N.PHOTO_CNN, best["params"], probabilities=False).select(
-            F.lit("best").alias("model"), "label", argmax(F.col("scores")).alias("prediction"))
+        T.score(spark, val, N.PHOTO_CNN, best["params"], probabilities=False).select(
+            F.lit("best").alias("model"), "label", argmax(F.col("scores")).alias("prediction")).write.mode(
+            "errorifexists").parquet(f"{out}/best/predictions")
+        scored = spark.read.parquet(f"{out}/best/predictions")
         E.confusion_matrix(scored, n_classes=N.PHOTO_CNN.classes).write.mode("errorifexists").parquet(
             f"{out}/best/confusion_matrix")
         E.per_class_accuracy(scored, n_classes=N.PHOTO_CNN.classes).write.mode("errorifexists").parquet(
