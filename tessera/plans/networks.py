@@ -43,13 +43,15 @@ def digit_examples(spark: SparkSession, tables_dir: str, split: str) -> DataFram
     return IM.l2_normalize_columns(tensors).select("id", "label", F.col("pixels").alias("x"))
 
 
-def photo_examples(spark: SparkSession, base: str, split: str, spec: N.NetSpec = N.PHOTO_CNN) -> DataFrame:
+def photo_examples(spark: SparkSession, base: str, split: str, spec: N.NetSpec = N.PHOTO_CNN,
+                   tensors: DataFrame | None = None) -> DataFrame:
     """Decodable photos of one split of the architecture's input size, as
-    channel-first RGB values in [0, 1] (``x``)."""
+    channel-first RGB values in [0, 1] (``x``); from ``tensors`` when the
+    photo tensors were prepared beforehand."""
     channels, height, width = spec.input_shape
-    tensors = image_jobs.photo_tensors(spark, base).where(F.col("split") == split)
-    fits = (F.col("height") == height) & (F.col("width") == width)
-    return tensors.where(fits).select("id", "label", F.col("pixels").alias("x"))
+    source = tensors if tensors is not None else image_jobs.photo_tensors(spark, base)
+    fits = (F.col("split") == split) & (F.col("height") == height) & (F.col("width") == width)
+    return source.where(fits).select("id", "label", F.col("pixels").alias("x"))
 
 
 def _history(spark: SparkSession, history: list[T.EpochResult]) -> DataFrame:
@@ -197,11 +199,12 @@ def train_cnn(spark: SparkSession, base: str, out_dir: str | None = None, epochs
     return _history(spark, history)
 
 
-def _validated_fit(spark: SparkSession, base: str, out: str, epochs: int) -> DataFrame:
+def _validated_fit(spark: SparkSession, base: str, out: str, epochs: int,
+                   tensors: DataFrame | None = None) -> DataFrame:
     """Train, score the held-out photos after every epoch, keep the best
     epoch's weights and confusion matrix; returns the full history."""
     trainer = T.NetworkTrainer(spark, N.PHOTO_CNN, CNN_SEED)
-    val = photo_examples(spark, base, "test").persist()
+    val = photo_examples(spark, base, "test", tensors=tensors).persist()
     rows: list[tuple] = []
     best = {"acc": None, "epoch": None, "params": None}
 
@@ -215,7 +218,8 @@ def _validated_fit(spark: SparkSession, base: str, out: str, epochs: int) -> Dat
             best.update(acc=acc, epoch=e, params={k: v.copy() for k, v in params.items()})
 
     try:
-        trainer.fit(photo_examples(spark, base, "train"), CNN_SGD, epochs, rate_schedule=_cnn_schedule,
+        trainer.fit(photo_examples(spark, base, "train", tensors=tensors), CNN_SGD, epochs,
+                    rate_schedule=_cnn_schedule,
                     after_epoch=after_epoch)
         T.save_weights(spark, best["params"], f"{out}/best/weights")
         T.score(spark, val, N.PHOTO_CNN, best["params"], probabilities=False).select(
@@ -242,9 +246,15 @@ def fit_with_validation(spark: SparkSession, base: str, out_dir: str | None = No
 def photo_cnn_training(spark: SparkSession, base: str, out_dir: str | None = None, epochs: int = 5) -> DataFrame:
     """Whole photo job: read the class folders, train with validation, save
     the best epoch's weights and confusion matrix.  The number of files that
-    did not decode is logged."""
-    image_jobs.read_image_folder(spark, base)
-    hist = _validated_fit(spark, base, _out(spark, out_dir, "photo-cnn"), epochs)
+    did not decode is logged.
+
+    The photos are decoded once: their tensors are stored under
+    ``<out>/tensors``, and both the report and the training read them."""
+    out = _out(spark, out_dir, "photo-cnn")
+    folder = image_jobs.image_folder(spark, base)
+    tensors = stored_examples(spark, image_jobs.photo_tensors(spark, base), f"{out}/tensors")
+    log.warning("image files that did not decode: %d", folder.files.count() - tensors.count())
+    hist = _validated_fit(spark, base, out, epochs, tensors=tensors)
     return hist.select("epoch", "val_loss", "val_accuracy", "is_best")
 
 
