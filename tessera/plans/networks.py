@@ -219,8 +219,7 @@ def _validated_fit(spark: SparkSession, base: str, out: str, epochs: int,
 
     try:
         trainer.fit(photo_examples(spark, base, "train", tensors=tensors), CNN_SGD, epochs,
-                    rate_schedule=_cnn_schedule,
-                    after_epoch=after_epoch)
+                    rate_schedule=_cnn_schedule, after_epoch=after_epoch)
         T.save_weights(spark, best["params"], f"{out}/best/weights")
         T.score(spark, val, N.PHOTO_CNN, best["params"], probabilities=False).select(
             F.lit("best").alias("model"), "label", argmax(F.col("scores")).alias("prediction")).write.mode(
