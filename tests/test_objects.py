@@ -117,3 +117,23 @@ def test_names_spark_keeps_are_read_once(spark, tmp_path):
     (root / "b.txt._COPYING_").write_bytes(b"c\n")
     names = sorted(r.name for r in obj_io.read_objects(spark, str(root)).collect())
     assert names == ["_hidden.txt", "_metadata", "_p=1/a.txt", "b.txt._COPYING_"]
+
+
+def test_line_counts_agree_with_brute_force(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # made-up object contents for the test, built from the bytes that matter
+    contents = st.lists(st.binary(max_size=12).map(
+        lambda b: bytes(b"a\n\r\xff"[x % 4] for x in b)), min_size=60, max_size=60)
+
+    @settings(max_examples=4, deadline=None)
+    @given(contents)
+    def check(blobs):
+        rows = [(f"o{i}", bytearray(b)) for i, b in enumerate(blobs)]
+        df = spark.createDataFrame(rows, "name string, content binary")
+        got = {r.name: (r.n_lf, r.n_records) for r in LC.compare_line_counts(df).collect()}
+        for i, b in enumerate(blobs):
+            assert got[f"o{i}"] == (b.count(b"\n"), len(b.splitlines())), b
+
+    check()
