@@ -214,3 +214,26 @@ def test_command_line_runs_jobs(spark, small_dir, tmp_path, capsys):
     assert main(["histogram", small_dir, str(tmp_path / "h"), "--tolerant"]) == 0
     printed = capsys.readouterr().out.strip().splitlines()
     assert len(printed) == spark.read.text(str(tmp_path / "h" / "counts")).count()
+
+
+def test_literal_split_agrees_with_python(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from tessera.functions.text import split_literal
+
+    # made-up text and separators, rich in characters that regular expressions treat specially
+    alphabet = st.sampled_from(list("a.|*+?()[]{}^$\\ -:"))
+    pairs = st.lists(st.tuples(st.text(alphabet, max_size=10), st.text(alphabet, min_size=1, max_size=2)),
+                     min_size=40, max_size=40)
+
+    @settings(max_examples=4, deadline=None)
+    @given(pairs)
+    def check(items):
+        for sep in {s for _, s in items}:
+            values = [v for v, s in items if s == sep]
+            df = spark.createDataFrame([(v,) for v in values], "value string")
+            got = [r[0] for r in df.select(split_literal(F.col("value"), sep)).collect()]
+            assert got == [v.split(sep) for v in values], sep
+
+    check()
