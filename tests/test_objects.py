@@ -137,3 +137,24 @@ def test_line_counts_agree_with_brute_force(spark):
             assert got[f"o{i}"] == (b.count(b"\n"), len(b.splitlines())), b
 
     check()
+
+
+def test_utf8_text_agrees_with_strict_python_decoding(spark):
+    import random
+
+    from tessera.functions.text import utf8_text
+
+    # made-up byte strings for the test: valid letters, a byte-order mark, a
+    # surrogate, overlong and out-of-range forms, stray and cut-off bytes
+    pool = [b"a", b"\xc3\xa9", b"\xed\xa0\x80", b"\xf0\x9f\x98\x80", b"\xc0\xaf", b"\xe0\x80\xaf",
+            b"\xf4\x90\x80\x80", b"\xff", b"\x80", b"\xe2\x82", b"\xef\xbb\xbf", b"\x00"]
+    rng = random.Random(1)
+    blobs = [b"".join(rng.choice(pool) for _ in range(rng.randint(0, 4))) for _ in range(600)]
+    df = spark.createDataFrame([(i, bytearray(b)) for i, b in enumerate(blobs)], "i int, c binary")
+    got = {r.i: r.t for r in df.select("i", utf8_text(F.col("c")).alias("t")).collect()}
+    for i, b in enumerate(blobs):
+        try:
+            want = b.decode("utf-8")
+        except UnicodeDecodeError:
+            want = None
+        assert got[i] == want, b
