@@ -89,13 +89,15 @@ def read_token_table(spark: SparkSession, path: str, where: Column | None = None
     """The token table with ``start``, the ids of all documents before each one.
 
     ``where`` is a condition on the stored columns; it reaches the scan.  The
-    parts' totals (one row per written part) come from the counts alone."""
+    parts' totals come from the counts alone; there are no more of them than
+    ``spark.sql.shuffle.partitions`` was when the table was written, so they are
+    broadcast and the ids are never shuffled."""
     table = spark.read.parquet(path)
     parts = table.groupBy("part").agg(F.sum("n_tokens").alias("ids"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("part", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("part_start"))
     rows = table if where is None else table.where(where)
-    return rows.join(offsets, "part").withColumn("start", F.col("part_start") + F.col("ids_before")) \
+    return rows.join(F.broadcast(offsets), "part").withColumn("start", F.col("part_start") + F.col("ids_before")) \
         .drop("part", "part_start", "ids_before")
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that a task handles at once (one longer text is handled alone).
-PIECE_BYTES = 24 << 20
+PIECE_BYTES = 8 << 20
 
 
 class Words(NamedTuple):
