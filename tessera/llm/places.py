@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.ordered import range_count
+
 #: Rows that one task orders at a time.
 BIN_ROWS = 500_000
 
@@ -21,9 +23,10 @@ def random_places(rows: DataFrame, group: str, noise: Column, ties: Sequence[str
     """Add each row's 0-based position, without gaps, in a random order of its group.
 
     ``group`` is a column without nulls, ``noise`` a random long value; rows with
-    equal noise are ordered by ``ties``.  A group is cut into bins of consecutive noise, so that no task
-    orders more than about BIN_ROWS of the ``total`` rows."""
-    bins = max(1, -(-total // BIN_ROWS))
+    equal noise are ordered by ``ties``.  A group is cut into bins of consecutive noise, at least as many
+    as the session has shuffle partitions, so that a large group is spread over
+    tasks and no bin has more than about BIN_ROWS of the ``total`` rows."""
+    bins = max(range_count(rows), -(-total // BIN_ROWS))
     binned = rows.withColumn("_noise", noise).withColumn(
         "_bin", F.floor(F.shiftrightunsigned("_noise", 11) * F.lit(2.0 ** -53) * bins))
     earlier = Window.partitionBy(group).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)

@@ -81,8 +81,8 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> t
     ``patterns`` has a row of votes per distinct pattern, ``counts`` the documents
     with it.  ``accuracies`` has, per labeller, how often it is right on bad and
     on good documents when it votes.  Labellers are taken to err independently.
-    Each knows one kind of fault, so at first it is taken to miss most bad
-    documents and to blame few good ones."""
+    Each knows one kind of fault, so its vote for a document says little: it is
+    never credited with finding more than half of the bad documents."""
     right, good_share = np.tile([0.4, 0.97], (patterns.shape[1], 1)), 0.8
     voted, good = patterns >= 0, patterns == 1
     for _ in range(rounds):
@@ -93,6 +93,7 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> t
         weight = np.column_stack((1 - chance, chance)) * counts[:, None]
         agree = np.stack((voted & ~good, good))
         right = np.stack([(weight[:, k] @ agree[k] + 0.5) / (weight[:, k] @ voted + 1) for k in (0, 1)], axis=1)
+        right[:, 0] = np.minimum(right[:, 0], 0.5)
         good_share = (weight[:, 1].sum() + 0.8) / (counts.sum() + 1)
     return chance, right
 
