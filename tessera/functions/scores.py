@@ -43,9 +43,3 @@ def score_at(scores: Column, label: Column) -> Column:
 def cross_entropy(logits: Column, label: Column) -> Column:
     """Per-row loss from raw class scores: ``log_sum_exp(z) - z[label]``."""
     return log_sum_exp(logits) - score_at(logits, label)
-
-
-def cross_entropy_from_probs(probs: Column, label: Column, eps: float = 1e-7) -> Column:
-    """Per-row loss from class probabilities, clipped away from 0 and 1."""
-    p = score_at(probs, label)
-    return -F.log(F.least(F.greatest(p, F.lit(eps)), F.lit(1.0 - eps)))

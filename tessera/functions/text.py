@@ -74,10 +74,10 @@ def integer_text_pattern() -> str:
     """Regex for integer text: optional surrounding white space, optional sign,
     then one or more decimal digits of any script.  Group 1 holds sign and digits."""
     digits, spaces, _, _ = _unicode_tables()
-    return f"^[{spaces}]*([+-]?[{digits}]+)[{spaces}]*$"
+    return f"^[{spaces}]*([+-]?[{digits}]+)[{spaces}]*\\z"
 
 
-_ASCII_INTEGER = "^[0-9]{1,18}$"
+_ASCII_INTEGER = "^[0-9]{1,18}\\z"
 
 
 BEYOND_LONG = 10 ** 18
@@ -95,7 +95,7 @@ def integer_as_long(col: Column) -> Column:
     core = F.regexp_extract(col, integer_text_pattern(), 1)
     ascii_core = F.translate(core, from_chars, to_chars)
     overflow = F.when(ascii_core.startswith("-"), F.lit(-BEYOND_LONG)).otherwise(F.lit(BEYOND_LONG))
-    return (F.when(col.rlike(_ASCII_INTEGER), col.cast("bigint"))
+    return (F.when(col.rlike(_ASCII_INTEGER), col.try_cast("bigint"))
             .when(core != "", F.coalesce(ascii_core.try_cast("bigint"), overflow)))
 
 

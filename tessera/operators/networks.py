@@ -275,15 +275,3 @@ class Optimizer:
                 buf += d
                 d = buf
             p[k] -= lr * d
-
-
-def step_rate_scale(epoch: int, warmup: int = 0, steps: tuple[int, int] = (6, 8)) -> float:
-    """Rate multiplier for one-based ``epoch``: ``epoch/warmup`` while warming
-    up, then 0.01 after the second step epoch, 0.1 after the first."""
-    if warmup and epoch <= warmup:
-        return epoch / warmup
-    if epoch > steps[1]:
-        return 0.01
-    if epoch > steps[0]:
-        return 0.1
-    return 1.0

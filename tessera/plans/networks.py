@@ -12,10 +12,10 @@ from __future__ import annotations
 import logging
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.scores import argmax, cross_entropy, cross_entropy_from_probs
+from tessera.functions.scores import argmax, cross_entropy
 from tessera.operators import evaluation as E
 from tessera.operators import images as IM
 from tessera.operators import networks as N
@@ -142,18 +142,18 @@ def score_images(spark: SparkSession, tables_dir: str, weights: str | None = Non
     return score_digits(spark, tables_dir, params)
 
 
-def _prob_loss() -> Column:
-    """Per-row cross-entropy of the softmax output at the true label."""
-    return cross_entropy_from_probs(F.col("scores"), F.col("label"))
+def _scored_digits(spark: SparkSession, examples: DataFrame, params: N.Params) -> DataFrame:
+    """``label, loss, correct`` per image, from the raw class scores."""
+    scored = T.score(spark, examples, N.DIGIT_MLP, params, probabilities=False)
+    return scored.select("label", cross_entropy(F.col("scores"), F.col("label")).alias("loss"),
+                         (argmax(F.col("scores")) == F.col("label")).cast("double").alias("correct"))
 
 
 def evaluate_saved_network(spark: SparkSession, tables_dir: str, weights: str | None = None) -> DataFrame:
     """Per true label and over all labels (label null): images, mean
     cross-entropy and accuracy of a saved network on the held-out split."""
     params = T.load_weights(spark, _digit_weights(spark, tables_dir, weights))
-    scored = score_digits(spark, tables_dir, params)
-    rows = scored.select("label", _prob_loss().alias("loss"),
-                         (F.col("prediction") == F.col("label")).cast("double").alias("correct"))
+    rows = _scored_digits(spark, digit_examples(spark, tables_dir, "test"), params)
     # one aggregation gives both the per-label rows and the total (label null)
     rolled = rows.rollup("label").agg(F.count(F.lit(1)).alias("n"), F.avg("loss").alias("loss"),
                                       F.avg("correct").alias("accuracy"))
@@ -175,18 +175,16 @@ def digit_mlp_training(spark: SparkSession, tables_dir: str, out_dir: str | None
     for stage, optimizer in (("sgd", SGD), ("adam", ADAM)):
         params, _ = fit_digit_network(spark, tables_dir, optimizer, 10, params, examples=train)
         T.save_weights(spark, params, f"{out}/{stage}/weights")
-        scored = T.score(spark, test, N.DIGIT_MLP, params, probabilities=True).withColumn(
-            "prediction", argmax(F.col("scores")))
-        m = scored.agg(F.count(F.lit(1)).alias("n"), F.avg(_prob_loss()).alias("loss"),
-                       F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
+        m = _scored_digits(spark, test, params).agg(
+            F.count(F.lit(1)).alias("n"), F.avg("loss").alias("loss"), F.avg("correct").alias("acc")).first()
         results.append((stage, int(m["n"]), m["loss"], m["acc"]))
     return spark.createDataFrame(results, "stage string, n_test bigint, loss double, accuracy double")
 
 
 # ---------------------------------------------------------------- photo network
 
-def _cnn_schedule(epoch: int) -> float:
-    return N.step_rate_scale(epoch, warmup=0, steps=(6, 8))
+#: From these epochs on, the photo network's rate is multiplied by these factors.
+CNN_MILESTONES = ((7, 0.1), (9, 0.01))
 
 
 def train_cnn(spark: SparkSession, base: str, out_dir: str | None = None, epochs: int = 5) -> DataFrame:
@@ -194,7 +192,7 @@ def train_cnn(spark: SparkSession, base: str, out_dir: str | None = None, epochs
     photos; weights written to ``<out>/weights``."""
     trainer = T.NetworkTrainer(spark, N.PHOTO_CNN, CNN_SEED)
     params, history = trainer.fit(photo_examples(spark, base, "train"), CNN_SGD, epochs,
-                                  rate_schedule=_cnn_schedule)
+                                  milestones=CNN_MILESTONES)
     T.save_weights(spark, params, f"{_out(spark, out_dir, 'cnn')}/weights")
     return _history(spark, history)
 
@@ -219,7 +217,7 @@ def _validated_fit(spark: SparkSession, base: str, out: str, epochs: int,
 
     try:
         trainer.fit(photo_examples(spark, base, "train", tensors=tensors), CNN_SGD, epochs,
-                    rate_schedule=_cnn_schedule, after_epoch=after_epoch)
+                    milestones=CNN_MILESTONES, after_epoch=after_epoch)
         T.save_weights(spark, best["params"], f"{out}/best/weights")
         T.score(spark, val, N.PHOTO_CNN, best["params"], probabilities=False).select(
             F.lit("best").alias("model"), "label", argmax(F.col("scores")).alias("prediction")).write.mode(

@@ -24,10 +24,6 @@ from tessera.session import path_exists
 
 log = logging.getLogger(__name__)
 
-# How far publish times may run behind the newest one seen before a copy is
-# taken for a stale redelivery; it bounds the deduplication state.
-DEFAULT_DELAY = "1 day"
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -66,11 +62,14 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     return reader.load(stream_path(spark, path))
 
 
-def once_per_key(stream: DataFrame, key: str, time_col: str, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Keep the first row of each ``key``; later copies (redeliveries) are
-    dropped.  State for a key is kept while its ``time_col`` is within
-    ``delay`` of the newest time seen, so it stays bounded."""
-    return stream.withWatermark(time_col, delay).dropDuplicatesWithinWatermark([key])
+def once_per_key(stream: DataFrame, key: str) -> DataFrame:
+    """Keep the first row of each ``key``, however late it comes; later copies
+    (redeliveries) are dropped.
+
+    Every key stays in the query's state, which grows with the stream: run long
+    streams with a state store on disk (``spark.sql.streaming.stateStore.providerClass``
+    set to Spark's RocksDB provider)."""
+    return stream.dropDuplicates([key])
 
 
 @dataclass(frozen=True)

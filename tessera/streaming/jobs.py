@@ -45,7 +45,7 @@ NEW_OBJECT = "OBJECT_FINALIZE"
 def new_object_notices(events: DataFrame, bucket: str) -> DataFrame:
     """Notifications of newly written objects in ``bucket``, each event once."""
     fresh = events.where((F.col("event_type") == NEW_OBJECT) & (F.col("bucket") == bucket))
-    return core.once_per_key(fresh, "event_id", "publish_time")
+    return core.once_per_key(fresh, "event_id")
 
 
 def publish_arrivals(spark: SparkSession, events: DataFrame, topic: str, checkpoint: str, bucket: str,
@@ -71,7 +71,7 @@ def subscribe(spark: SparkSession, messages: DataFrame, subscription: core.Subsc
     """Deliver every message of a topic once to a named subscription:
     ``message_id, publish_time, data`` as first delivered."""
     subscription.ensure(spark)
-    once = core.once_per_key(messages, "message_id", "publish_time").select("message_id", "publish_time", "data")
+    once = core.once_per_key(messages, "message_id").select("message_id", "publish_time", "data")
     return core.write_files(once, subscription.sink, subscription.checkpoint, available_now)
 
 
@@ -85,7 +85,7 @@ def consume(spark: SparkSession, messages: DataFrame, subscription: core.Subscri
     offsets on restart and stored as a second attempt of the same batch;
     readers take one attempt per batch, so nothing counts twice."""
     subscription.ensure(spark)
-    once = core.once_per_key(messages, "message_id", "publish_time")
+    once = core.once_per_key(messages, "message_id")
     writer = core.idempotent_batch_writer(subscription.sink, work, after_write)
     ws = once.writeStream.option("checkpointLocation", subscription.checkpoint).foreachBatch(writer)
     ws = ws.trigger(availableNow=True) if available_now else ws.trigger(processingTime="10 seconds")
@@ -111,8 +111,10 @@ def stream_object_line_counts(events: DataFrame, objects: DataFrame, sink: str,
     return core.write_files(out, sink, checkpoint, available_now)
 
 
-def _name_key(name: Column) -> Column:
-    return F.when(name != "", name)
+def _name_key(name: Column, message_id: Column) -> Column:
+    """The object to look up.  A message without a usable name gets a key of its
+    own that no object has, so that such messages do not meet in one task."""
+    return F.when(name != "", name).otherwise(F.concat(F.lit("\0"), message_id))
 
 
 def stream_message_line_counts(spark: SparkSession, messages: DataFrame, objects: DataFrame,
@@ -122,9 +124,9 @@ def stream_message_line_counts(spark: SparkSession, messages: DataFrame, objects
     empty, or names no object)."""
     subscription.ensure(spark)
     counts = LC.file_line_counts(objects).select(F.col("name").alias("_key"), "n_lines")
-    named = core.once_per_key(messages, "message_id", "publish_time").select(
+    named = core.once_per_key(messages, "message_id").select(
         "message_id", utf8_text(F.col("data")).alias("name"))
-    out = named.withColumn("_key", _name_key(F.col("name"))).join(counts, "_key", "left").select(
+    out = named.withColumn("_key", _name_key(F.col("name"), F.col("message_id"))).join(counts, "_key", "left").select(
         "message_id", "name", F.col("n_lines").cast("bigint").alias("n_lines"))
     return core.write_files(out, subscription.sink, subscription.checkpoint, available_now)
 

@@ -237,3 +237,9 @@ def test_literal_split_agrees_with_python(spark):
             assert got == [v.split(sep) for v in values], sep
 
     check()
+
+
+def test_hours_with_line_separators_around_them(spark):
+    values = [f"2024-01-01 {hour}:36:46 5" for c in "\u2028\u2029\u0085" for hour in (f"21{c}", f"{c}21", f"21{c}{c}")]
+    lines = spark.createDataFrame([(v,) for v in values], "value string")
+    assert [r.n for r in L.time_of_day_histogram(lines, strict=False).where("n > 0").collect()] == [len(values)]

@@ -90,9 +90,14 @@ def test_weights_table_round_trip(spark, tmp_path):
     assert jobs.weights_close(params, back) == 0.0
 
 
-def test_rate_schedule():
-    assert [N.step_rate_scale(e) for e in (1, 6, 7, 8, 9)] == [1.0, 1.0, 0.1, 0.1, 0.01]
-    assert N.step_rate_scale(1, warmup=2) == 0.5
+def test_rate_milestones(spark, monkeypatch):
+    df, _, _ = _examples(spark, n=20)
+    used = []
+    trainer = T.NetworkTrainer(spark, SMALL_DENSE, seed=5)
+    monkeypatch.setattr(trainer, "epoch", lambda placed, params, state, optimizer, e, scale: (
+        used.append(scale), (params, state, T.EpochResult(e, 1, 0.0, 0.0)))[1])
+    trainer.fit(df, N.Optimizer("sgd", rate=0.1), 10, milestones=jobs.CNN_MILESTONES)
+    assert used == [1.0] * 6 + [0.1] * 2 + [0.01] * 2
 
 
 def test_digit_job_scores_and_evaluation(spark, small_dir, tmp_path):

@@ -119,3 +119,32 @@ def test_live_subscriber_stops_cleanly(spark, small_dir, tmp_path):
                                                 S.MESSAGE_SCHEMA), sub)
     core.run_to_end(again)
     assert spark.read.parquet(sub.sink).count() == n
+
+
+def test_late_rows_are_not_lost(spark, mid_dir, tmp_path):
+    """Newest files first, one file per batch, with a restart in between."""
+    def arrive(name: str, schema, run, key: str, wanted) -> None:
+        staging, watched = tmp_path / f"{name}-staging", tmp_path / f"{name}-watched"
+        rows = spark.read.parquet(f"{mid_dir}/{name}.parquet")
+        rows.repartitionByRange(4, F.col("publish_time").desc()).write.parquet(str(staging))
+        files = sorted(f for f in os.listdir(staging) if f.endswith(".parquet"))
+        assert len(files) == 4
+        os.makedirs(watched)
+        for part in (files[:2], files[2:]):
+            for f in part:
+                os.rename(staging / f, watched / f)
+                core.run_to_end(run(core.read_stream(spark, str(watched), schema, 1)))
+        expected = {r[0] for r in rows.where(wanted).select(key).distinct().collect()}
+        got = [r[0] for r in spark.read.parquet(str(tmp_path / f"{name}-out")).select(key).collect()]
+        assert len(got) == len(expected) and set(got) == expected
+
+    arrive("object_events", S.EVENT_SCHEMA, lambda stream: S.publish_arrivals(
+        spark, stream, str(tmp_path / "object_events-out"), str(tmp_path / "ck"), jobs.LANDING_BUCKET), "event_id",
+        (F.col("event_type") == S.NEW_OBJECT) & (F.col("bucket") == jobs.LANDING_BUCKET))
+    objects = spark.read.parquet(f"{mid_dir}/text_objects.parquet")
+
+    class Here(core.Subscription):
+        sink = str(tmp_path / "topic_messages-out")
+
+    arrive("topic_messages", S.MESSAGE_SCHEMA, lambda stream: S.stream_message_line_counts(
+        spark, stream, objects, Here(str(tmp_path), "late")), "message_id", F.lit(True))
