@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from tessera.llm.words import gather, words_of
 
 #: Words whose ids one Python worker keeps; the store starts afresh beyond it.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that a task handles at once (one longer text is handled alone).
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 4 << 20
 
 
 class Words(NamedTuple):
@@ -23,12 +23,16 @@ class Words(NamedTuple):
 
 
 def text_pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that the texts of a piece total about PIECE_BYTES."""
+    """Cut Arrow batches so that the texts of a piece total about PIECE_BYTES.
+
+    Memory that a batch needed goes back to the system after it, because Python
+    workers live on between tasks."""
     for batch in batches:
         size = batch.column(column).nbytes
         step = max(1, int(batch.num_rows * PIECE_BYTES / max(1, size)))
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)
+        pa.default_memory_pool().release_unused()
 
 
 def words_of(texts: pa.Array, lower: bool = True) -> Words:
