@@ -11,7 +11,7 @@ from tessera.llm import decontamination, dedup, encoding, mixing, quality, secre
 from tessera.llm.storage import stored
 from tessera.session import new_work_dir, table
 
-#: Lower-casing tokenizer with 49,408 entries whose id 2 never occurs in texts' normal output end.
+#: A lower-casing tokenizer with 49,408 entries, and the id that ends each document.
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
