@@ -71,21 +71,24 @@ class TextEncoder:
                 self._known.ids[gather(starts[words.codes], each)])
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
+        found = [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.array([len(ids) for ids in found], np.int64), np.concatenate([np.zeros(0, np.uint32), *found])
 
     def _places(self, words: pa.Array) -> np.ndarray:
         """Where the store holds each word, after adding those it lacks."""
         if len(self._known.words) > KNOWN_WORDS:
             self._known = _Store()
-        new = words.filter(pc.invert(pc.is_in(words, value_set=self._known.words)))
-        if len(new):
-            usual = pc.match_substring_regex(new, r"^([!-~]+|\p{L}+)$")
-            for special in self._special:
-                usual = pc.and_not(usual, pc.match_substring(new, special))
-            self._add_joined(new.filter(usual))
-            self._add_apart(new.filter(pc.invert(usual)))
-        return pc.index_in(words, value_set=self._known.words).to_numpy()
+        places = pc.index_in(words, value_set=self._known.words)
+        unknown = np.flatnonzero(places.is_null())
+        new, places = words.take(pa.array(unknown)), places.fill_null(0).to_numpy().copy()
+        usual = pc.match_substring_regex(new, r"^[!-~\p{L}]+$")
+        for special in self._special:
+            usual = pc.and_not(usual, pc.match_substring(new, special))
+        for group, add in ((usual, self._add_joined), (pc.invert(usual), self._add_apart)):
+            first = len(self._known.words)
+            add(new.filter(group))
+            places[unknown[group.to_numpy(zero_copy_only=False)]] = np.arange(first, len(self._known.words))
+        return places
 
     def _add_joined(self, words: pa.Array) -> None:
         """Encode many words in one call; the tokens that end a piece, counted

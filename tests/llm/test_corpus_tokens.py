@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import random
 import zlib
 
 import numpy as np
@@ -76,3 +77,20 @@ def test_length_sums_answer_every_limit(spark):
     for r in token_lengths.at_limits(sums, limits).collect():
         assert r.longer_documents == (lengths > r.context_limit).sum()
         assert r.truncated_tokens == np.minimum(lengths, r.context_limit).sum()
+
+
+def test_letters_of_all_scripts_next_to_punctuation_encode_as_in_whole_texts():
+    definition = encoding.tokenizer_definition("word_bpe_49k.json")
+    draw = random.Random(3)  # made-up words
+    letters = [c for c in map(chr, range(0x80, 0x1F000)) if c.isalpha()]
+    signs = [chr(c) for c in range(0x21, 0x7F)]
+    texts = [" ".join("".join(draw.choices(letters + signs * 100, k=draw.randint(1, 6))) for _ in range(40))
+             for _ in range(400)]
+    texts += ["İ. aİ' K's 'S'S 한.", "É!! l'été, naïve."]
+    whole = Tokenizer.from_str(definition)
+    encoder = encoding.TextEncoder(definition)
+    for start in range(0, len(texts), 5):
+        part = texts[start:start + 5]
+        starts, ids = encoder.encode(pa.array(part))
+        for i, text in enumerate(part):
+            assert ids[starts[i]:starts[i + 1]].tolist() == whole.encode(text, add_special_tokens=False).ids
