@@ -30,6 +30,8 @@ from tessera.llm.encoding import encoder
 from tessera.llm.words import text_pieces
 from tessera.session import ship_package
 
+#: Bytes of text encoded at once; each piece costs one pass over the known words.
+ENCODED_BYTES = 8 << 20
 OWN_COLUMNS = ("n_tokens", "part", "ids_before", "token_ids")
 
 
@@ -69,7 +71,7 @@ def write_token_table(docs: DataFrame, path: str, definition: str, order_by: Seq
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
-        for piece in text_pieces(batches):
+        for piece in text_pieces(batches, piece_bytes=ENCODED_BYTES):
             starts, ids = encoder(shared.value).encode(piece.column("text"))
             if len(last):
                 ids = np.insert(ids, starts[1:], last[0])

@@ -22,14 +22,15 @@ class Words(NamedTuple):
     vocabulary: pa.Array
 
 
-def text_pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that the texts of a piece total about PIECE_BYTES.
+def text_pieces(batches: Iterable[pa.RecordBatch], column: str = "text",
+                piece_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that the texts of a piece total about ``piece_bytes``.
 
     Memory that a batch needed goes back to the system after it, because Python
     workers live on between tasks."""
     for batch in batches:
         size = batch.column(column).nbytes
-        step = max(1, int(batch.num_rows * PIECE_BYTES / max(1, size)))
+        step = max(1, int(batch.num_rows * piece_bytes / max(1, size)))
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)
         pa.default_memory_pool().release_unused()
