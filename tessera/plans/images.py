@@ -8,6 +8,8 @@ Digit jobs take the table folder; photo jobs take the folder that holds the
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,10 +113,14 @@ def photo_class_balance(spark: SparkSession, base: str) -> DataFrame:
                     (F.col("n_files") - F.coalesce("n_images", F.lit(0))).alias("n_bad")))
 
 
-def photo_tensors(spark: SparkSession, base: str) -> DataFrame:
-    """Channel-first RGB tensors of every decodable photo, with ``split``."""
-    tensors = IM.to_tensor(image_folder(spark, base).images)
-    return tensors.withColumn("split", F.element_at(F.split(F.col("path"), "/"), -3))
+def photo_tensors(spark: SparkSession, base: str, splits: Sequence[str] = ("train", "test")) -> DataFrame:
+    """Channel-first RGB tensors of every decodable photo, with ``split``; the
+    files of other splits are not read."""
+    def of(split: str) -> DataFrame:
+        return IM.to_tensor(image_io.read_image_folder(spark, base, [f"dataset/{split}"]).images) \
+            .withColumn("split", F.lit(split))
+
+    return reduce(DataFrame.unionByName, map(of, splits))
 
 
 def to_tensor(spark: SparkSession, base: str) -> DataFrame:

@@ -10,6 +10,7 @@ new folder in the shared checkpoint folder unless ``out_dir`` is given.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -43,15 +44,20 @@ def digit_examples(spark: SparkSession, tables_dir: str, split: str) -> DataFram
     return IM.l2_normalize_columns(tensors).select("id", "label", F.col("pixels").alias("x"))
 
 
-def photo_examples(spark: SparkSession, base: str, split: str, spec: N.NetSpec = N.PHOTO_CNN,
-                   tensors: DataFrame | None = None) -> DataFrame:
-    """Decodable photos of one split of the architecture's input size, as
-    channel-first RGB values in [0, 1] (``x``); from ``tensors`` when the
-    photo tensors were prepared beforehand."""
-    channels, height, width = spec.input_shape
-    source = tensors if tensors is not None else image_jobs.photo_tensors(spark, base)
-    fits = (F.col("split") == split) & (F.col("height") == height) & (F.col("width") == width)
-    return source.where(fits).select("id", "label", F.col("pixels").alias("x"))
+def photo_examples(tensors: DataFrame, split: str) -> DataFrame:
+    """Photos of one split as channel-first RGB values in [0, 1] (``x``)."""
+    return tensors.where(F.col("split") == split).select("id", "label", F.col("pixels").alias("x"))
+
+
+def photo_network(tensors: DataFrame) -> N.NetSpec:
+    """The convolutional network for the size that all photos have.
+
+    Photos of several sizes raise an error: none is left out or resized."""
+    sizes = tensors.select("height", "width").distinct().limit(2).collect()
+    if len(sizes) > 1:
+        raise ValueError(f"photos must have one size to train on, but some are {sizes[0].height}x{sizes[0].width} "
+                         f"and some {sizes[1].height}x{sizes[1].width} (height x width)")
+    return replace(N.PHOTO_CNN, input_shape=(3, *sizes[0])) if sizes else N.PHOTO_CNN
 
 
 def _history(spark: SparkSession, history: list[T.EpochResult]) -> DataFrame:
@@ -190,24 +196,25 @@ CNN_MILESTONES = ((7, 0.1), (9, 0.01))
 def train_cnn(spark: SparkSession, base: str, out_dir: str | None = None, epochs: int = 5) -> DataFrame:
     """Five momentum-SGD epochs of the convolutional network on the training
     photos; weights written to ``<out>/weights``."""
-    trainer = T.NetworkTrainer(spark, N.PHOTO_CNN, CNN_SEED)
-    params, history = trainer.fit(photo_examples(spark, base, "train"), CNN_SGD, epochs,
-                                  milestones=CNN_MILESTONES)
-    T.save_weights(spark, params, f"{_out(spark, out_dir, 'cnn')}/weights")
+    out = _out(spark, out_dir, "cnn")
+    tensors = stored_examples(spark, image_jobs.photo_tensors(spark, base, ["train"]), f"{out}/tensors")
+    trainer = T.NetworkTrainer(spark, photo_network(tensors), CNN_SEED)
+    params, history = trainer.fit(photo_examples(tensors, "train"), CNN_SGD, epochs, milestones=CNN_MILESTONES)
+    T.save_weights(spark, params, f"{out}/weights")
     return _history(spark, history)
 
 
-def _validated_fit(spark: SparkSession, base: str, out: str, epochs: int,
-                   tensors: DataFrame | None = None) -> DataFrame:
+def _validated_fit(spark: SparkSession, tensors: DataFrame, out: str, epochs: int) -> DataFrame:
     """Train, score the held-out photos after every epoch, keep the best
     epoch's weights and confusion matrix; returns the full history."""
-    trainer = T.NetworkTrainer(spark, N.PHOTO_CNN, CNN_SEED)
-    val = photo_examples(spark, base, "test", tensors=tensors).persist()
+    network = photo_network(tensors)
+    trainer = T.NetworkTrainer(spark, network, CNN_SEED)
+    val = photo_examples(tensors, "test").persist()
     rows: list[tuple] = []
     best = {"acc": None, "epoch": None, "params": None}
 
     def after_epoch(e: int, params: N.Params, res: T.EpochResult) -> None:
-        scored = T.score(spark, val, N.PHOTO_CNN, params, probabilities=False)
+        scored = T.score(spark, val, network, params, probabilities=False)
         m = scored.agg(F.avg(cross_entropy(F.col("scores"), F.col("label"))).alias("loss"),
                        F.avg((argmax(F.col("scores")) == F.col("label")).cast("double")).alias("acc")).first()
         acc = m["acc"] if m["acc"] is not None else 0.0
@@ -216,10 +223,10 @@ def _validated_fit(spark: SparkSession, base: str, out: str, epochs: int,
             best.update(acc=acc, epoch=e, params={k: v.copy() for k, v in params.items()})
 
     try:
-        trainer.fit(photo_examples(spark, base, "train", tensors=tensors), CNN_SGD, epochs,
-                    milestones=CNN_MILESTONES, after_epoch=after_epoch)
+        trainer.fit(photo_examples(tensors, "train"), CNN_SGD, epochs, milestones=CNN_MILESTONES,
+                    after_epoch=after_epoch)
         T.save_weights(spark, best["params"], f"{out}/best/weights")
-        T.score(spark, val, N.PHOTO_CNN, best["params"], probabilities=False).select(
+        T.score(spark, val, network, best["params"], probabilities=False).select(
             F.lit("best").alias("model"), "label", argmax(F.col("scores")).alias("prediction")).write.mode(
             "errorifexists").parquet(f"{out}/best/predictions")
         scored = spark.read.parquet(f"{out}/best/predictions")
@@ -237,7 +244,9 @@ def _validated_fit(spark: SparkSession, base: str, out: str, epochs: int,
 def fit_with_validation(spark: SparkSession, base: str, out_dir: str | None = None, epochs: int = 5) -> DataFrame:
     """Per epoch: training loss, held-out loss and accuracy, and whether it is
     the kept (best) epoch."""
-    return _validated_fit(spark, base, _out(spark, out_dir, "cnn-validated"), epochs)
+    out = _out(spark, out_dir, "cnn-validated")
+    tensors = stored_examples(spark, image_jobs.photo_tensors(spark, base), f"{out}/tensors")
+    return _validated_fit(spark, tensors, out, epochs)
 
 
 def photo_cnn_training(spark: SparkSession, base: str, out_dir: str | None = None, epochs: int = 5) -> DataFrame:
@@ -251,7 +260,7 @@ def photo_cnn_training(spark: SparkSession, base: str, out_dir: str | None = Non
     folder = image_jobs.image_folder(spark, base)
     tensors = stored_examples(spark, image_jobs.photo_tensors(spark, base), f"{out}/tensors")
     log.warning("image files that did not decode: %d", folder.files.count() - tensors.count())
-    hist = _validated_fit(spark, base, out, epochs, tensors=tensors)
+    hist = _validated_fit(spark, tensors, out, epochs)
     return hist.select("epoch", "val_loss", "val_accuracy", "is_best")
 
 

@@ -1,10 +1,10 @@
 """Image folders laid out as ``<root>/<class>/<file>``.
 
-Files are listed with Spark's ``binaryFile`` source (only path and length are
-selected, so no content is read) and decoded with Spark's ``image`` source,
-both with a declared schema and recursive lookup.  A file that does not decode
-(a truncated picture, a text file) gets an invalid image row from the decoder
-and is counted, not used.  The label of a class is its position among the
+Files are listed by Spark's own file index, which also knows the empty ones, and
+decoded with Spark's ``image`` source, with a declared schema and recursive
+lookup.  A file that does not decode (an empty file, a truncated picture, a text
+file) is counted, not used.  The class is the first folder below the root, however
+deep the file lies; files outside class folders are left out.  The label of a class is its position among the
 sorted class folder names of its root, compared byte for byte.
 """
 
@@ -15,15 +15,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField, StructType,
-                               TimestampType)
+from pyspark.sql.types import BinaryType, IntegerType, StringType, StructField, StructType
 
 IMAGE_SCHEMA = StructType([StructField("image", StructType([
     StructField("origin", StringType()), StructField("height", IntegerType()), StructField("width", IntegerType()),
     StructField("nChannels", IntegerType()), StructField("mode", IntegerType()), StructField("data", BinaryType()),
 ]))])
-FILE_SCHEMA = StructType([StructField("path", StringType()), StructField("modificationTime", TimestampType()),
-                          StructField("length", LongType()), StructField("content", BinaryType())])
 
 
 @dataclass(frozen=True)
@@ -62,6 +59,11 @@ def _relative(path: Column, prefix: str, rel_root: str) -> Column:
     return F.concat(F.lit(rel_root + "/"), F.substring(path, len(prefix) + 2, 1 << 30))
 
 
+def _indexed_files(files: DataFrame) -> DataFrame:
+    """``path`` of every file in the index that Spark's driver holds for ``files``."""
+    return files.sparkSession.createDataFrame([(name,) for name in files.inputFiles()], "path string")
+
+
 def read_image_folder(spark: SparkSession, base: str, roots: Sequence[str] = ("dataset/train", "dataset/test"),
                       ) -> ImageFolder:
     """Read ``<base>/<root>/<class>/<file>`` for every root.
@@ -74,18 +76,20 @@ def read_image_folder(spark: SparkSession, base: str, roots: Sequence[str] = ("d
         full_root = f"{base}/{rel_root}"
         prefix = _qualified(spark, full_root)
         split = rel_root.rstrip("/").rsplit("/", 1)[-1]
-        listed = (spark.read.format("binaryFile").schema(FILE_SCHEMA).option("recursiveFileLookup", "true")
-                  .load(full_root).select(_relative(_normalized_uri(F.col("path")), prefix, rel_root).alias("path")))
-        decoded = (spark.read.format("image").schema(IMAGE_SCHEMA).option("recursiveFileLookup", "true")
-                   .load(full_root).where(F.col("image.height") >= 0)
+        folder = spark.read.format("image").schema(IMAGE_SCHEMA).option("recursiveFileLookup", "true").load(full_root)
+        listed = _indexed_files(folder).select(
+            _relative(_normalized_uri(F.col("path")), prefix, rel_root).alias("path"))
+        decoded = (folder.where(F.col("image.height") >= 0)
                    .select(_relative(_normalized_uri(F.col("image.origin")), prefix, rel_root).alias("path"),
                            F.col("image.height").alias("height"), F.col("image.width").alias("width"),
                            F.col("image.nChannels").alias("channels"), F.col("image.mode").alias("mode"),
                            F.col("image.data").alias("data")))
         parts = F.split(F.col("path"), "/")
-        for_split = [F.lit(split).alias("split"), F.element_at(parts, -2).alias("class_name")]
-        listed = listed.select("path", *for_split)
-        decoded = decoded.select("path", *for_split, "height", "width", "channels", "mode", "data")
+        depth = len(rel_root.split("/"))
+        for_split = [F.lit(split).alias("split"), F.get(parts, F.lit(depth)).alias("class_name")]
+        in_class = F.size(parts) > depth + 1
+        listed = listed.where(in_class).select("path", *for_split)
+        decoded = decoded.where(in_class).select("path", *for_split, "height", "width", "channels", "mode", "data")
         files = listed if files is None else files.unionByName(listed)
         images = decoded if images is None else images.unionByName(decoded)
     classes = class_index(files)

@@ -135,19 +135,22 @@ def test_image_folder_labels_and_bad_files(spark, tmp_path):
     base = tmp_path / "photos"
     files = {"dataset/train/b/x.png": png(2, 3, 3), "dataset/train/a/IMG 1.PNG": png(2, 2, 1),
              "dataset/train/a/n.txt": b"not an image", "dataset/train/c/t.png": png(2, 2, 3)[:30],
-             "dataset/test/b/y.png": png(2, 2, 4)}
+             "dataset/test/b/y.png": png(2, 2, 4), "dataset/test/a/empty.png": b"",
+             "dataset/test/b/deeper/z.png": png(2, 2, 3), "dataset/test/loose.png": png(2, 2, 3)}
     for rel, data in files.items():
         (base / rel).parent.mkdir(parents=True, exist_ok=True)
         (base / rel).write_bytes(data)
     got = {r.path: r for r in jobs.read_image_folder(spark, str(base)).collect()}
-    assert set(got) == {"dataset/train/b/x.png", "dataset/train/a/IMG 1.PNG", "dataset/test/b/y.png"}
+    assert set(got) == {"dataset/train/b/x.png", "dataset/train/a/IMG 1.PNG", "dataset/test/b/y.png",
+                        "dataset/test/b/deeper/z.png"}
     assert (got["dataset/train/b/x.png"].label, got["dataset/train/b/x.png"].channels) == (1, 3)
     assert (got["dataset/train/a/IMG 1.PNG"].label, got["dataset/train/a/IMG 1.PNG"].channels) == (0, 1)
-    assert (got["dataset/test/b/y.png"].label, got["dataset/test/b/y.png"].channels) == (0, 4)
+    assert (got["dataset/test/b/y.png"].label, got["dataset/test/b/y.png"].channels) == (1, 4)
+    assert got["dataset/test/b/deeper/z.png"].class_name == "b"
     balance = {(r.split, r.class_name): (r.label, r.n_images, r.n_bad)
                for r in jobs.photo_class_balance(spark, str(base)).collect()}
     assert balance == {("train", "a"): (0, 1, 1), ("train", "b"): (1, 1, 0), ("train", "c"): (2, 0, 1),
-                       ("test", "b"): (0, 1, 0)}
+                       ("test", "a"): (0, 0, 1), ("test", "b"): (1, 2, 0)}
     tensors = {r.path: r for r in jobs.to_tensor(spark, str(base)).collect()}
     x = tensors["dataset/train/b/x.png"]
     assert (x.channels, x.height, x.width, len(x.pixels)) == (3, 2, 3, 18)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from tessera.operators import networks as N
 from tessera.operators import training as T
 from tessera.plans import networks as jobs
@@ -46,7 +47,7 @@ def _examples(spark, n=200, dim=6, classes=3, seed=0):
 
 def test_one_shard_epoch_equals_serial_sgd(spark):
     df, x, y = _examples(spark)
-    trainer = T.NetworkTrainer(spark, SMALL_DENSE, seed=3, batch_size=32)
+    trainer = T.NetworkTrainer(spark, SMALL_DENSE, seed=3, batch_size=32, shards=1, merges=1)
     opt = N.Optimizer("sgd", rate=0.05, momentum=0.9, weight_decay=1e-3)
     start = N.init_params(SMALL_DENSE, 3)
     placed = trainer.place(df)
@@ -67,7 +68,7 @@ def test_one_shard_epoch_equals_serial_sgd(spark):
 
 def test_sharded_training_learns_and_scores_do_not_depend_on_partitions(spark):
     df, _, _ = _examples(spark, n=600)
-    trainer = T.NetworkTrainer(spark, SMALL_DENSE, seed=5, batch_size=16, rows_per_shard=150)
+    trainer = T.NetworkTrainer(spark, SMALL_DENSE, seed=5, batch_size=16, shards=4, merges=3)
     params, history = trainer.fit(df, N.Optimizer("adam", rate=0.02), 10)
     assert history[-1].loss < history[0].loss and history[-1].accuracy > 0.9
     a = T.score(spark, df.repartition(1), SMALL_DENSE, params, True)
@@ -128,10 +129,10 @@ def test_full_batch_step_is_the_same_on_one_and_four_shards(spark):
     opt = N.Optimizer("sgd", rate=0.1)
     start = N.init_params(SMALL_DENSE, 9)
     results = []
-    for per_shard in (240, 60):
-        trainer = T.NetworkTrainer(spark, SMALL_DENSE, seed=9, batch_size=1000, rows_per_shard=per_shard)
+    for shards in (1, 4):
+        trainer = T.NetworkTrainer(spark, SMALL_DENSE, seed=9, batch_size=1000, shards=shards, merges=1)
         placed = trainer.place(df)
-        assert placed.rdd.getNumPartitions() == 240 // per_shard
+        assert placed.rdd.getNumPartitions() == shards
         params, _, res = trainer.epoch(placed, {k: v.copy() for k, v in start.items()}, {}, opt, 0)
         results.append((params, res))
         placed.unpersist()
@@ -139,3 +140,17 @@ def test_full_batch_step_is_the_same_on_one_and_four_shards(spark):
     for k in one:
         np.testing.assert_allclose(one[k], four[k], atol=1e-12)
     assert abs(r1.loss - r4.loss) < 1e-12 and r1.n == r4.n == 240
+
+
+def test_digit_network_learns_on_several_tasks(spark):
+    history = jobs.train_mlp(spark, data_dir("sf0.1")).orderBy("epoch").collect()
+    assert len(history) == 10 and history[-1].train_accuracy >= 0.9
+    assert history[-1].train_loss < history[0].train_loss
+
+
+def test_photo_network_takes_the_size_of_the_photos(spark):
+    sizes = "id string, height int, width int"
+    one = spark.createDataFrame([("a", 24, 32), ("b", 24, 32)], sizes)
+    assert jobs.photo_network(one).input_shape == (3, 24, 32)
+    with pytest.raises(ValueError, match="one size"):
+        jobs.photo_network(one.union(spark.createDataFrame([("c", 16, 16)], sizes)))
