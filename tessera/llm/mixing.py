@@ -4,16 +4,25 @@ Rows of a source are cut into blocks.  With weight w, the source's k-th block
 (from 0) may be placed from time k / w on and has to be placed by (k + 1) / w,
 one block being placed per unit of time.  Placing, of all blocks that may be
 placed, the one with the earliest deadline keeps every source within one block
-of its due at all times.  Weights are whole parts of a cycle, after which the
-order of sources repeats, so one cycle is scheduled and all blocks are looked up
-in it."""
+of its due at all times.  Times follow from the exact weights, so neither many
+sources nor a long order move a source off its target.  One task places the
+blocks up to the first that cannot be filled; it handles a number per source and
+block, never rows.  Later blocks are ordered by deadline alone."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.places import random_places
+from tessera.llm.storage import stored
+
+#: Weights are whole multiples of this part of their sum: 100 million blocks on, a source is off by under 0.001 blocks.
+FINEST = 2.0 ** -36
+#: Blocks whose order is collected at a time.
+STRETCH = 1000
+#: Up to so many blocks, tasks get the whole schedule and rows are not shuffled for it.
+BROADCAST_BLOCKS = 1_000_000
 
 
 def tempered_weights(docs: DataFrame, source: str = "source", power: float = 0.7) -> DataFrame:
@@ -22,53 +31,69 @@ def tempered_weights(docs: DataFrame, source: str = "source", power: float = 0.7
     return docs.groupBy(F.col(source).alias("source")).agg(F.pow(F.count("*"), F.lit(power)).alias("weight"))
 
 
-def cycle_parts(weights: DataFrame, cycle: int) -> DataFrame:
-    """(source, parts): weights as whole parts of a cycle of about ``cycle`` blocks.
+def whole_shares(weights: DataFrame) -> DataFrame:
+    """Add ``share``, the weight as a whole number, and ``total``, the sum of shares."""
+    sums = weights.agg(F.sum("weight").alias("_sum"))
+    shares = weights.join(F.broadcast(sums)).withColumn(
+        "share", F.greatest(F.lit(1), F.round(F.col("weight") / F.col("_sum") / FINEST)).cast("long")).drop("_sum")
+    return shares.join(F.broadcast(shares.agg(F.sum("share").alias("total"))))
 
-    Every source gets a part at least; a weight is met to half a part."""
-    total = weights.agg(F.sum("weight").alias("total"))
-    return weights.join(F.broadcast(total)).select(
-        "source", F.greatest(F.lit(1), F.round(F.col("weight") / F.col("total") * cycle)).cast("long").alias("parts"))
 
+def _time(blocks: Column, total: Column, share: Column) -> Column:
+    """When so many blocks of a source are due, rounded down."""
+    return F.call_function("div", blocks * total, share)
 
-def schedule(parts: DataFrame) -> DataFrame:
-    """(source, parts, cycle, turn, slot): when each source has its turns in one cycle."""
-    one = parts.agg(F.array_sort(F.collect_list(F.struct("parts", "source"))).alias("sources"),
-                    F.sum("parts").alias("cycle"))
-    cycle = F.col("cycle")
 
-    def next_source(given: Column, now: Column) -> Column:
-        """Of the sources whose next block may be placed, the one that is due first."""
-        due = F.zip_with("sources", given, lambda s, k: F.when(
-            (k < s["parts"]) & (F.floor(k * cycle / s["parts"]) <= now), F.ceil((k + 1) * cycle / s["parts"])))
-        ranked = F.transform(due, lambda deadline, i: F.when(deadline.isNotNull(), F.struct(deadline, i.alias("i"))))
-        return F.array_min(ranked)["i"]
+def schedule(sources: DataFrame) -> DataFrame:
+    """(source, turn, slot): the order of blocks up to the first that is lacking.
 
-    start = F.struct(F.transform("sources", lambda s: F.lit(0).cast("long")).alias("given"),
-                     F.array().cast("array<int>").alias("order"))
+    ``sources`` has a row (source, share, total, blocks) per source."""
+    lacking = _time(F.col("blocks") + 1, F.col("total"), F.col("share")) + 1
+    one = sources.agg(F.array_sort(F.collect_list(F.struct("share", "source", "blocks"))).alias("sources"),
+                      F.first("total").alias("total"), F.min(lacking).alias("end")).where("total > 0")
+    total = F.col("total")
 
-    def place(state: Column, now: Column) -> Column:
-        chosen = F.array_append(state["order"], next_source(state["given"], now))
-        return F.transform(F.array(chosen), lambda order: F.struct(
-            F.transform(state["given"], lambda k, i: k + F.when(i == F.element_at(order, -1), 1).otherwise(0)).alias("given"),
-            order.alias("order")))[0]
+    def block(i: Column, share: Column, turn: Column, earliest: Column) -> Column:
+        """A source's next block; the first field is its deadline, rounded up."""
+        deadline = _time(turn + 1, total, share) + F.when((turn + 1) * total % share > 0, 1).otherwise(0)
+        return F.struct(deadline.alias("deadline"), i.alias("i"), F.greatest(earliest, _time(turn, total, share)).alias("release"),
+                        turn.alias("turn"), share.alias("share"))
 
-    order = F.aggregate(F.sequence(F.lit(0).cast("long"), cycle - 1), start, place)["order"]
-    slots = one.where("cycle > 0").select("sources", "cycle", order.alias("order")) \
-        .select("sources", "cycle", F.posexplode("order").alias("slot", "i"))
-    turns = Window.partitionBy("i").orderBy("slot")
-    return slots.withColumn("turn", F.row_number().over(turns) - 1) \
-        .select(F.col("sources")[F.col("i")].alias("of"), "cycle", "turn", "slot").select("of.*", "cycle", "turn", "slot")
+    def place(state: Column, now: Column) -> Column:
+        """Place, of the blocks that may be placed, the one that is due first."""
+        first = F.array_min(F.filter(state["next"], lambda b: b["release"] <= now))
+        return F.transform(F.array(first), lambda f: F.struct(
+            F.transform(state["next"], lambda b: F.when(b["i"] == f["i"], block(b["i"], b["share"], b["turn"] + 1, now + 1))
+                        .otherwise(b)).alias("next"),
+            F.array_append(state["order"], F.struct(f["i"].alias("i"), f["turn"].alias("turn"))).alias("order")))[0]
+
+    def place_stretch(state: Column, start: Column) -> Column:
+        slots = F.sequence(start, F.least(start + STRETCH, F.col("end")) - 1)
+        placed = F.aggregate(slots, F.struct(state["next"].alias("next"), none.alias("order")), place)
+        return F.transform(F.array(placed), lambda p: F.struct(
+            p["next"].alias("next"), F.array_append(state["stretches"], p["order"]).alias("stretches")))[0]
+
+    zero = F.lit(0).cast("long")
+    none = F.array().cast("array<struct<i: int, turn: bigint>>")
+    begin = F.struct(F.transform("sources", lambda s, i: block(i, s["share"], zero, zero)).alias("next"),
+                     F.array().cast("array<array<struct<i: int, turn: bigint>>>").alias("stretches"))
+    stretches = F.aggregate(F.sequence(zero, F.col("end") - 1, F.lit(STRETCH).cast("long")), begin, place_stretch)["stretches"]
+    slots = one.select("sources", F.posexplode(stretches).alias("stretch", "order")) \
+        .select("sources", "stretch", F.posexplode("order").alias("place", "block")) \
+        .select(F.col("sources")[F.col("block.i")].alias("of"), F.col("block.turn").alias("turn"),
+                (F.col("stretch").cast("long") * STRETCH + F.col("place")).alias("slot"))
+    return slots.select("of.source", "of.blocks", "turn", "slot")
 
 
 def mix(docs: DataFrame, weights: DataFrame, source: str = "source", id_col: str = "doc_id", block_rows: int = 16,
-        cycle: int = 1000, seed: int = 11) -> DataFrame:
+        seed: int = 11) -> DataFrame:
     """Add ``mix_position``, by which rows are to be ordered, and ``on_target``.
 
     ``weights`` has a row (source, weight) per source.  Within a source rows have
     a random order and form blocks of ``block_rows``.  No row is dropped: once a
-    source has run out, the others go on in the same order, and ``on_target`` is
-    false.  Rows of sources without a positive weight come last, off target.
+    source cannot fill the block that is due, the others go on in the order of
+    their deadlines, and ``on_target`` is false.  Rows of sources without a
+    positive weight come last, off target.
     Null is a source like any other.  Positions are unique but not gapless.
     Repeated rows and null ids are rows like others; an empty table gives no
     rows.  Columns named as the two new ones are refused."""
@@ -76,19 +101,25 @@ def mix(docs: DataFrame, weights: DataFrame, source: str = "source", id_col: str
     if clash:
         raise ValueError(f"columns {sorted(clash)} would be overwritten")
     rows = docs.select(F.struct("*").alias("row"), _key(F.col(source)).alias("group"), F.col(id_col).alias("id"))
-    placed = random_places(rows, "group", F.xxhash64(F.lit(seed), "id"), ["id", F.xxhash64("row")], docs.count())
-    turns = schedule(cycle_parts(weights.where("weight > 0"), cycle)).withColumn("group", _key(F.col("source"))).drop("source")
-    time = F.floor(F.col("block") / F.col("parts")) * F.col("cycle") + F.col("slot")
-    sizes = docs.groupBy(_key(F.col(source)).alias("group")).agg(F.ceil(F.count("*") / block_rows).alias("block"))
-    lacking = sizes.join(turns, "group").where(F.col("turn") == F.col("block") % F.col("parts")).agg(F.min(time).alias("end"))
-    # the schedule has one row per turn of a cycle, so it is small whatever the corpus
-    sources = turns.select("group", F.col("parts").alias("own_parts")).distinct()
-    timed = placed.withColumn("block", F.floor(F.col("place") / block_rows)).join(F.broadcast(sources), "group", "left") \
-        .withColumn("turn", F.col("block") % F.col("own_parts")).join(F.broadcast(turns), ["group", "turn"], "left")
-    unplanned = F.lit(1 << 62) + F.col("place")
-    return timed.join(F.broadcast(lacking)) \
-        .select("row.*", F.coalesce(time * block_rows + F.col("place") % block_rows, unplanned).alias("mix_position"),
-                F.coalesce(time < F.col("end"), F.lit(False)).alias("on_target"))
+    total = docs.count()
+    placed = random_places(rows, "group", F.xxhash64(F.lit(seed), "id"), ["id", F.xxhash64("row")], total)
+    sizes = docs.groupBy(_key(F.col(source)).alias("source")).agg(F.floor(F.count("*") / block_rows).alias("blocks"))
+    sources = whole_shares(weights.where("weight > 0").select(_key(F.col("source")).alias("source"), "weight")) \
+        .join(sizes, "source", "left").fillna(0, "blocks")
+    slots = stored(schedule(sources), "mixing-slots")
+    end = slots.where("turn >= blocks").agg(F.min("slot").alias("end"))
+    turns = slots.select(F.col("source").alias("group"), "turn", "slot")
+    if total <= BROADCAST_BLOCKS * block_rows:
+        turns = F.broadcast(turns)
+    listed = sources.agg(F.array_sort(F.collect_list(F.struct(F.col("source").alias("group"), "share", "total"))).alias("all"))
+    shares = listed.select(F.size("all").alias("sources"), F.posexplode("all").alias("number", "of")).select("of.*", "number", "sources")
+    timed = placed.withColumn("turn", F.floor(F.col("place") / block_rows)).join(F.broadcast(shares), "group", "left") \
+        .join(turns, ["group", "turn"], "left").join(F.broadcast(end))
+    on_target = F.coalesce(F.col("slot") < F.col("end"), F.lit(False))
+    time = F.when(on_target, F.col("slot")).otherwise(_time(F.col("turn") + 1, F.col("total"), F.col("share")))
+    position = (time * F.col("sources") + F.col("number")) * block_rows + F.col("place") % block_rows
+    return timed.select("row.*", F.coalesce(position, F.lit(1 << 62) + F.col("place")).alias("mix_position"),
+                        on_target.alias("on_target"))
 
 
 def _key(source: Column) -> Column:

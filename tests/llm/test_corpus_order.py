@@ -34,18 +34,35 @@ def test_matrix_follows_the_hypergeometric_law(spark):
 
 def test_schedule_stays_within_a_block(spark):
     parts = {"a": 37, "b": 1, "c": 13, None: 29, "d": 20}
-    slots = mixing.schedule(spark.createDataFrame(list(parts.items()), "source string, parts long")).orderBy("slot").collect()
+    sources = mixing.whole_shares(spark.createDataFrame([(s, float(n), n) for s, n in parts.items()], "source string, weight double, blocks long"))
+    slots = mixing.schedule(sources).where("slot < 100").orderBy("slot").collect()
     assert [r.slot for r in slots] == list(range(100))
     for source, share in parts.items():
         given = np.cumsum([r.source == source for r in slots])
         assert (np.abs(given - np.arange(1, 101) * share / 100) < 1).all()
 
 
+@pytest.mark.parametrize("sizes", [[3_000] + [3] * 2_000, [90_000] + [2_001 + 7 * i for i in range(19)]])
+def test_many_sources_and_long_orders_keep_to_unrounded_weights(spark, sizes):
+    weights = np.array(sizes) ** 0.7
+    sources = spark.createDataFrame([(str(i), float(w), n) for i, (w, n) in enumerate(zip(weights, sizes))],
+                                    "source string, weight double, blocks long")
+    slots = mixing.schedule(mixing.whole_shares(sources)).orderBy("slot").toPandas()
+    end = slots.slot[slots.turn >= slots.blocks].min()
+    assert slots.slot.tolist() == list(range(len(slots))) and end > 4_000
+    of = slots.source.astype(int).to_numpy()[:end]
+    for i, share in enumerate(weights / weights.sum()):
+        after = np.flatnonzero(of == i) + 1  # a source is furthest off just before and just after its turns
+        turns = np.arange(len(after))
+        assert (turns + 1 - after * share < 1).all() and ((after - 1) * share - turns < 1).all()
+        assert end * share - len(after) < 1
+
+
 def test_mix_keeps_all_rows_and_targets(spark):
     rows = [(i, "big", "t") for i in range(600)] + [(i, None, "t") for i in range(200)] + [(1, "off", None)] * 3
     docs = spark.createDataFrame(rows, "doc_id int, source string, parts string")
     weights = spark.createDataFrame([("big", 1.0), (None, 1.0), ("off", 0.0), ("absent", 0.5)], "source string, weight double")
-    got = mixing.mix(docs, weights.where("source is null or source <> 'absent'"), block_rows=10, cycle=10) \
+    got = mixing.mix(docs, weights.where("source is null or source <> 'absent'"), block_rows=10) \
         .orderBy("mix_position").collect()
     assert Counter((r.doc_id, r.source, r.parts) for r in got) == Counter(rows)
     assert len({r.mix_position for r in got}) == len(rows)
