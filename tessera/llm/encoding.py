@@ -62,14 +62,23 @@ class TextEncoder:
         if not self._by_word:
             lengths, ids = self._encode_each([t or "" for t in texts.to_pylist()])
             return np.concatenate(([0], np.cumsum(lengths))), ids
-        words = words_of(texts)
-        places = self._places(words.vocabulary)
+        words = words_of(texts, lower=False)
+        places = self._places(self._folded(words.vocabulary))
         ends = self._known.ends
         starts = np.concatenate(([0], ends[:-1]))[places]
         each = (ends[places] - starts)[words.codes]
         return (np.concatenate(([0], np.cumsum(each)))[words.starts],
                 self._known.ids[gather(starts[words.codes], each)])
 
+    def _folded(self, words: pa.Array) -> pa.Array:
+        """Words in lower case where that cannot change their ids: special tokens
+        count in their own case only, and marks may join a capital differently."""
+        lower = pc.ascii_lower(words)
+        same = pc.string_is_ascii(words)
+        for special in self._special:
+            same = pc.and_not(same, pc.match_substring(lower, special))
+        return pc.if_else(same, lower, words)
+
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.array([len(ids) for ids in found], np.int64), np.concatenate([np.zeros(0, np.uint32), *found])

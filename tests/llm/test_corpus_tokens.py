@@ -17,6 +17,7 @@ from tessera.llm import encoding, token_lengths, token_table
 
 # made-up texts: white space of all kinds, special tokens, odd letters, no text at all
 TEXTS = ["The thing, it's DON'T.", None, "", " \t\n", "a\x0bb\x0cc\x85d\xa0e", "<|endoftext|> x <|startoftext|>y",
+         "<|ENDOFTEXT|> <|EndOfText|> a<|StartOfText|>b <|endoftext|>", "J\u030c H\u0331 T\u0308 W\u030a Y\u030aX j\u030c THE the",
          "İSTANBUL Σας ΣΑΣ ſ K é ́x", "日本語 テスト 12345 ١٢٣", "word " * 30_000, "The thing, it's DON'T."]
 
 
