@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.words import text_pieces
@@ -45,17 +45,27 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20, r"AKIA[A-Z0-9]{16}"),
     Rule("hex", r"[0-9a-f]+", 0, 24, r"[0-9a-f]{24}"),
 )
-_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-_LEDGER = "blob binary, rules array<string>, spans array<struct<kind: string, start: int, end: int>>"
+_SPANS = pa.list_(pa.struct([("rule", pa.string()), ("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+_LEDGER = "blob binary, rules array<string>, spans array<struct<rule: string, kind: string, start: int, end: int>>"
 
 
 def find_spans(text: str, rule: Rule) -> list[dict]:
     """Where ``text`` holds secrets of one kind, in code points, end exclusive."""
     found = re.compile(rule.pattern, re.ASCII).finditer(text)
-    return [{"kind": rule.kind, "start": m.start(), "end": m.end()} for m in found
+    return [{"rule": rule.version, "kind": rule.kind, "start": m.start(), "end": m.end()} for m in found
             if m.end(rule.group) - m.start(rule.group) >= rule.length]
 
 
+def _found_by(names: Column) -> Column:
+    """A ledger row's spans that the named rule versions found.
+
+    Older ledgers name no rule in a span; there its kind tells which of the row's
+    rules found it."""
+    wanted = F.array_intersect("rules", names)
+    return F.filter("spans", lambda s: F.exists(wanted, lambda rule: F.coalesce(
+        s["rule"] == rule, F.regexp_replace(rule, "-[0-9a-f]{12}$", "") == s["kind"])))
+
+
 def _scan(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Ledger rows for ``texts`` (blob, text, rules): what the named rules find."""
     ship_package(texts.sparkSession)
@@ -103,7 +113,7 @@ def scan_versions(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULE
     kinds = [rule.kind for rule in rules]
     order = F.array(*[F.lit(kind) for kind in kinds])
     found = spark.read.schema(_LEDGER).parquet(ledger).where(F.size("spans") > 0) \
-        .where(F.arrays_overlap("rules", names)).groupBy("blob").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+        .where(F.arrays_overlap("rules", names)).groupBy("blob").agg(F.flatten(F.collect_list(_found_by(names))).alias("spans"))
     by_place = F.array_sort(F.transform("spans", lambda s: F.struct(
         s["start"].alias("start"), F.array_position(order, s["kind"]).alias("rank"), s["kind"].alias("kind"), s["end"].alias("end"))))
     known = found.select("blob", F.transform(F.array_distinct(by_place), lambda s: F.struct(

@@ -8,6 +8,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tessera.llm import decontamination, quality, secret_ledger, url_lists
@@ -70,6 +71,22 @@ def test_ledger_scans_each_text_once_per_rule(spark, tmp_path, monkeypatch):
     assert os.path.isdir(ledger)
 
 
+def test_findings_are_those_of_the_rules_asked_for(spark, tmp_path):
+    ledger, older = str(tmp_path / "ledger"), str(tmp_path / "older")
+    texts = spark.createDataFrame([("password = hunter22 " + "0123456789abcdef" * 2,)], "text string")  # made up, not a real credential
+    assign, access, digits = secret_ledger.RULES
+
+    def kinds(folder, *rules):
+        return [s.kind for s in secret_ledger.scan_versions(texts, folder, rules).first().spans]
+
+    assert kinds(ledger, assign, access, digits) == ["assign", "hex"]
+    spark.read.parquet(ledger).withColumn("spans", F.expr("transform(spans, s -> struct(s.kind, s.start, s.end))")).write.parquet(older)
+    for folder in (ledger, older):
+        assert kinds(folder, assign, access) == ["assign"]  # a rule left out
+        assert kinds(folder, assign._replace(length=9), access, digits) == ["hex"]  # a changed rule
+        assert kinds(folder, assign, access, digits) == ["assign", "hex"]
+
+
 def test_reordered_benchmark_passages_are_found(spark, monkeypatch):
     words = [f"w{i}" for i in range(40)]
     item, parts = " ".join(words), [words[20:], words[:20]]
