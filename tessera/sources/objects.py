@@ -157,6 +157,38 @@ def split_into_lines(content_rows: DataFrame, name_col: str = "name") -> DataFra
 
 
 WHOLE_FILE_LIMIT = 64 << 20
+_MARK = b"\xef\xbb\xbf"
+
+
+def _marked_files(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Those of the files that start with a byte-order mark; three bytes of each are read."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    marked = []
+    for path in paths:
+        # the path is unescaped, so it is not to be parsed as a URI
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        stream = jpath.getFileSystem(conf).open(jpath)
+        try:
+            if all(stream.read() == byte for byte in _MARK):
+                marked.append(path)
+        finally:
+            stream.close()
+    return marked
+
+
+def _restore_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the byte-order mark back before the first line of each file.
+
+    Rows are the lines of the files' first splits, in the order of reading."""
+    last = None
+    for batch in batches:
+        values = batch.column("value").to_pylist()
+        for i, file in enumerate(batch.column("file").to_pylist()):
+            if file != last:
+                values[i] = _MARK.decode() + values[i]
+                last = file
+        yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(values, pa.string())], names=["path", "value"])
 
 
 def read_text_files(spark: SparkSession, roots: str | list[str], whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
@@ -165,10 +197,10 @@ def read_text_files(spark: SparkSession, roots: str | list[str], whole_file_limi
 
     Files up to ``whole_file_limit`` bytes are read whole by the ``binaryFile``
     source (its length filter is checked before any content is read) and cut
-    into lines in the JVM, which keeps a leading byte-order mark in the first
-    line.  Larger files go through Spark's splittable ``text`` source so that
-    one file is read by many tasks; that reader drops a leading byte-order
-    mark.  Files that Spark's sources skip for their names are read whole by
+    into lines in the JVM.  Larger files go through Spark's splittable ``text``
+    source so that one file is read by many tasks; that reader drops a leading
+    byte-order mark, which is put back, so that the first line keeps it at every
+    size.  Files that Spark's sources skip for their names are read whole by
     Arrow tasks and cut by the same rules."""
     from tessera.sources.text import decoded_file_path
 
@@ -180,7 +212,17 @@ def read_text_files(spark: SparkSession, roots: str | list[str], whole_file_limi
              .select(name_from_path(F.col("path"), listing.prefixes).alias("name"), "content"))
     small = small.where(~skipped_by_spark(F.col("name")))
     whole = small.unionByName(_skipped_files(spark, listing).select("name", "content"))
+    file = decoded_file_path()
     large = (spark.read.option("recursiveFileLookup", "true").text(root_list)
              .where(F.col("_metadata.file_size") > whole_file_limit)
-             .select(name_from_path(decoded_file_path(), listing.prefixes).alias("path"), "value"))
-    return split_into_lines(whole).unionByName(large)
+             .select(file.alias("file"), name_from_path(file, listing.prefixes).alias("path"), "value",
+                     (F.col("_metadata.file_block_start") == 0).alias("first")))
+    marked = _marked_files(spark, [path for path, name, length in listing.files
+                                   if length > whole_file_limit and not _skipped_by_name(name)])
+    lines = split_into_lines(whole)
+    if marked:
+        starts = F.col("first") & F.col("file").isin(marked)
+        lines = lines.unionByName(large.where(starts).select("file", "path", "value")
+                                  .mapInArrow(_restore_marks, "path string, value string"))
+        large = large.where(~starts)
+    return lines.unionByName(large.select("path", "value"))

@@ -158,3 +158,21 @@ def test_utf8_text_agrees_with_strict_python_decoding(spark):
         except UnicodeDecodeError:
             want = None
         assert got[i] == want, b
+
+
+def test_byte_order_marks_stay_at_every_size(spark, tmp_path):
+    # made-up texts: with a mark, without one, and with one that is not at the start
+    texts = {"a b%20.txt": "\ufeffh\nsecond\n\ufeffthird\n", "plain.txt": "h\nx\ufeff\n", "sub/long.txt": "\ufeff" + "line\n" * 30_000}
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    expected = sorted((name, line) for name, text in texts.items() for line in text.split("\n")[:-1])
+    for limit in (obj_io.WHOLE_FILE_LIMIT, 0):
+        got = obj_io.read_text_files(spark, str(tmp_path), whole_file_limit=limit)
+        assert sorted((r.path, r.value) for r in got.collect()) == expected
+    roots = [str(tmp_path / name) for name in ("one", "two")]  # files of the same name, one with a mark
+    for root, text in zip(roots, ("\ufeffh\n", "h\n")):
+        os.mkdir(root)
+        with open(f"{root}/same.txt", "w", encoding="utf-8") as file:
+            file.write(text)
+    assert sorted(r.value for r in obj_io.read_text_files(spark, roots, whole_file_limit=0).collect()) == ["h", "\ufeffh"]
