@@ -21,17 +21,33 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     return quality.judge(docs, quality.train(docs)).where("kept").select(*docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add ``row``, a number that no other row has and that every scan repeats."""
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index"))
+    except AnalysisException:  # no file holds these rows
+        return numbered(stored(docs, "numbered-documents"))
+    files = placed.agg(F.array_sort(F.collect_set("file")).alias("files")).select(F.posexplode("files").alias("number", "file"))
+    return placed.join(F.broadcast(files), "file") \
+        .select(*docs.columns, (F.col("number").cast("long") * (1 << 40) + F.col("index")).alias("row"))
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each near-duplicate group, keep the document with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=3)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti") \
-        .select(*docs.columns)
+    """Of each near-duplicate group, keep one document, that with the smallest id.
+
+    Documents without an id come after all others; one of several with the same id is kept."""
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows, shingle=3, max_bits=3, id_col="row").join(rows.select("row", "doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = groups.groupBy("component_id").agg(first.alias("row"))
+    return rows.join(kept, "row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold most of a benchmark item."""
-    leaks = decontamination.find_leaks(docs, table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold most of a benchmark item, whatever their ids."""
+    rows = numbered(docs)
+    leaks = decontamination.find_leaks(rows, table(spark, tables_dir, "benchmark"), id_col="row")
+    return rows.join(leaks.select("row").distinct(), "row", "left_anti").select(*docs.columns)
 
 
 def order_by_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -143,3 +143,15 @@ def test_pipeline_stages_take_odd_rows(spark, small_dir, rows):
         assert stage(spark, docs, small_dir).columns == docs.columns
         stage(spark, docs, small_dir).collect()
     assert corpus_pipeline.STAGES[-1][1](spark, docs, small_dir).count() == rows
+
+
+def test_removal_goes_by_row_and_not_by_id(spark, small_dir):
+    leak = spark.read.parquet(f"{small_dir}/benchmark.parquet").where("size(split(text, ' ')) > 8").first()["text"]
+    copy, clean, other = (" ".join(f"{name}{i}" for i in range(60)) for name in ("copy", "clean", "other"))
+    rows = [(None, copy), (None, copy), (4, copy), (4, copy), (7, copy), (7, clean), (None, other), (None, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, small_dir).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(4, copy), (7, clean), (None, other)], key=str)
+    docs = spark.createDataFrame([(None, leak), (7, leak), (7, clean), (None, clean)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, small_dir).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(7, clean), (None, clean)], key=str)
