@@ -43,6 +43,11 @@ def mid_dir():
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return data_dir("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")

@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from tessera.operators import networks as N
 from tessera.operators import training as T
 from tessera.plans import networks as jobs
@@ -142,8 +141,8 @@ def test_full_batch_step_is_the_same_on_one_and_four_shards(spark):
     assert abs(r1.loss - r4.loss) < 1e-12 and r1.n == r4.n == 240
 
 
-def test_digit_network_learns_on_several_tasks(spark):
-    history = jobs.train_mlp(spark, data_dir("sf0.1")).orderBy("epoch").collect()
+def test_digit_network_learns_on_several_tasks(spark, large_dir):
+    history = jobs.train_mlp(spark, large_dir).orderBy("epoch").collect()
     assert len(history) == 10 and history[-1].train_accuracy >= 0.9
     assert history[-1].train_loss < history[0].train_loss
 
