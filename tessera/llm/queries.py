@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, dedup, encoding, mixing, quality, secret_ledger, sharding, simhash, token_lengths, token_table
+from tessera.llm import (clustering, decontamination, dedup, encoding, mixing, quality, resampling, secret_ledger, sharding,
+                         simhash, token_lengths, token_table, toxicity)
 from tessera.llm.storage import stored
 from tessera.session import new_work_dir, table
 
@@ -79,3 +80,23 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document and whether it is good enough to keep."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     return quality.judge(docs, quality.train(docs)).drop("text")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings in 40 clusters after five rounds, with each one's distance to its centroid."""
+    return clustering.cluster(table(spark, tables_dir, "embeddings"), clusters=40, rounds=5, size=64, seed=2)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of them, by the checksum of the id, is
+    never learned from and tells how well the scores hold elsewhere."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    machine = toxicity.train(docs, table(spark, tables_dir, "labels").where(~held_out))
+    return toxicity.judge(docs, machine).select("doc_id", held_out.alias("held_out"), "score",
+                                                (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarter of all documents of 20 words or more that resembles the benchmark most, with some chance."""
+    return resampling.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), percent=25, seed=7)

@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text that a task handles at once (one longer text is handled alone).
 PIECE_BYTES = 4 << 20
+#: Bytes as they count: A-Z as a-z; ASCII letters, digits and all of UTF-8 beyond ASCII make words.
+_PLAIN = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 
 
 class Words(NamedTuple):
@@ -52,6 +54,14 @@ def words_of(texts: pa.Array, lower: bool = True) -> Words:
     return Words(starts - starts[0], codes, coded.dictionary)
 
 
+def plain_words(texts: pa.Array) -> Words:
+    """Runs of letters, digits and non-ASCII characters, in lower case; null texts have none."""
+    texts = texts.fill_null("")
+    ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    content = texts.buffers()[2][ends[0]:ends[-1]].to_pybytes().translate(_PLAIN)
+    return words_of(pa.StringArray.from_buffers(len(texts), pa.py_buffer(ends - ends[0]), pa.py_buffer(content)), lower=False)
+
+
 def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions of the runs [start, start + length), one run after the other."""
     ends = np.cumsum(lengths)
