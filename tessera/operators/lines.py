@@ -41,6 +41,20 @@ def compare_line_counts(objects: DataFrame, name_col: str = "name", content_col:
         "differs", F.col("n_lf") != F.col("n_records"))
 
 
+def named_objects(objects: DataFrame, names: DataFrame, listed: int = 1000) -> DataFrame:
+    """The objects that ``names`` mentions in its column ``name``.
+
+    The names reach the scan as a filter, so contents of other objects are
+    skipped: up to ``listed`` names one by one, more of them as a range, which
+    a semi-join then narrows down."""
+    wanted = names.select("name").dropna().distinct()
+    first = [row["name"] for row in wanted.limit(listed + 1).collect()]
+    if len(first) <= listed:
+        return objects.where(F.col("name").isin(first))
+    lowest, highest = wanted.agg(F.min("name"), F.max("name")).first()
+    return objects.where(F.col("name").between(lowest, highest)).join(wanted, "name", "left_semi")
+
+
 def total_lines(lines: DataFrame) -> DataFrame:
     """One row ``n``: the number of line rows."""
     return lines.agg(F.count(F.lit(1)).alias("n"))

@@ -15,6 +15,7 @@ import logging
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.plans import tabular
 from tessera.session import new_work_dir, table
@@ -82,8 +83,7 @@ def consume(spark: SparkSession, tables_dir: str, work_dir: str | None = None, n
         log.warning("consumer stopped before acknowledging; restarting from the checkpoint")
         again = S.consume(spark, core.read_stream(spark, path, S.MESSAGE_SCHEMA), sub, S.decode_payload)
         core.run_to_end(again)
-    schema = "message_id string, text string"
-    return core.read_batches(spark, sub.sink, spark.createDataFrame([], schema).schema)
+    return core.read_batches(spark, sub.sink, StructType.fromDDL("message_id string, text string"))
 
 
 def stream_object_line_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
@@ -93,7 +93,7 @@ def stream_object_line_counts(spark: SparkSession, tables_dir: str, work_dir: st
     events = core.read_stream(spark, _table_path(tables_dir, "object_events"), S.EVENT_SCHEMA)
     objects = table(spark, tables_dir, "text_objects").select("name", "content")
     core.run_to_end(S.stream_object_line_counts(events, objects, f"{work}/counts", f"{work}/checkpoint", bucket))
-    return spark.read.parquet(f"{work}/counts").select("event_id", "name", "n_lines")
+    return core.read_batches(spark, f"{work}/counts", StructType.fromDDL("event_id string, name string, n_lines long"))
 
 
 def stream_message_line_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
@@ -103,7 +103,37 @@ def stream_message_line_counts(spark: SparkSession, tables_dir: str, work_dir: s
     messages = core.read_stream(spark, _table_path(tables_dir, "topic_messages"), S.MESSAGE_SCHEMA)
     objects = table(spark, tables_dir, "text_objects").select("name", "content")
     core.run_to_end(S.stream_message_line_counts(spark, messages, objects, sub))
-    return spark.read.parquet(sub.sink).select("message_id", "name", "n_lines")
+    return core.read_batches(spark, sub.sink, StructType.fromDDL("message_id string, name string, n_lines long"))
+
+
+def stream_publish_then_subscribe(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                                  name: str = SUBSCRIPTION, bucket: str = LANDING_BUCKET) -> DataFrame:
+    """The whole arrival chain: notifications of new objects become messages of a
+    stored topic, and subscription ``name`` counts the lines of the object that each
+    message names.
+
+    Publisher and subscriber have a checkpoint each and only share the topic, so
+    either can stop and resume without the other.  Returns ``event_id, name, n_lines``."""
+    work = _work(spark, work_dir, "arrival-chain")
+    events = core.read_stream(spark, _table_path(tables_dir, "object_events"), S.EVENT_SCHEMA)
+    core.run_to_end(S.publish_arrivals(spark, events, f"{work}/topic", f"{work}/publisher", bucket))
+    sub = core.Subscription(f"{work}/subscriptions", name)
+    messages = core.read_stream(spark, f"{work}/topic", S.ARRIVAL_SCHEMA)
+    core.run_to_end(S.stream_message_line_counts(
+        spark, messages, lambda: table(spark, tables_dir, "text_objects").select("name", "content"), sub,
+        id_col="event_id", payload="value"))
+    return core.read_batches(spark, sub.sink, StructType.fromDDL("event_id string, name string, n_lines long"))
+
+
+def stream_bucket_line_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                              bucket: str = LANDING_BUCKET) -> DataFrame:
+    """The objects that are in the bucket now, since when, and their LF counts."""
+    work = _work(spark, work_dir, "bucket-contents")
+    contents = S.bucket_contents(f"{work}/contents")
+    events = core.read_stream(spark, _table_path(tables_dir, "object_events"), S.EVENT_SCHEMA)
+    core.run_to_end(S.stream_bucket_contents(
+        events, lambda: table(spark, tables_dir, "text_objects").select("name", "content"), contents, f"{work}/checkpoint", bucket))
+    return contents.read(spark).where("stored").select("name", F.col("event_time").alias("written_at"), "n_lines")
 
 
 def stream_time_of_day_histogram(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
@@ -165,6 +195,19 @@ STREAM_OBJECT_LINE_COUNTS_SQL = _OBJECT_BYTES_SQL + f"""
         WHERE event_type = 'OBJECT_FINALIZE' AND bucket = '{LANDING_BUCKET}')
 SELECT e.event_id, e.name, CASE WHEN c.valid THEN c.n_lf END AS n_lines FROM e LEFT JOIN c USING (name)"""
 
+STREAM_PUBLISH_THEN_SUBSCRIBE_SQL = _OBJECT_BYTES_SQL + f"""
+, e AS (SELECT DISTINCT ON (event_id) event_id, name FROM object_events
+        WHERE event_type = 'OBJECT_FINALIZE' AND bucket = '{LANDING_BUCKET}')
+SELECT e.event_id, e.name, c.n_lf + c.n_cr - c.n_crlf + c.tail AS n_lines FROM e LEFT JOIN c USING (name)"""
+
+STREAM_BUCKET_LINE_COUNTS_SQL = _OBJECT_BYTES_SQL + f"""
+, e AS (SELECT name, event_type, event_time, row_number() OVER (
+          PARTITION BY name ORDER BY event_time DESC, generation DESC, encode(event_id) DESC) AS place
+        FROM object_events WHERE bucket = '{LANDING_BUCKET}'
+        AND event_type IN ('OBJECT_FINALIZE', 'OBJECT_DELETE', 'OBJECT_ARCHIVE'))
+SELECT e.name, e.event_time AT TIME ZONE 'UTC' AS written_at, CASE WHEN c.valid THEN c.n_lf END AS n_lines
+FROM e LEFT JOIN c USING (name) WHERE e.place = 1 AND e.event_type = 'OBJECT_FINALIZE'"""
+
 STREAM_MESSAGE_LINE_COUNTS_SQL = _OBJECT_BYTES_SQL + """
 , m AS (SELECT DISTINCT ON (message_id) message_id, try(decode(data)) AS name FROM topic_messages)
 SELECT m.message_id, m.name, c.n_lf + c.n_cr - c.n_crlf + c.tail AS n_lines

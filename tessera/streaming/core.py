@@ -35,6 +35,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none when it is missing."""
+    jpath, fs = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
 def ensure_folder(spark: SparkSession, path: str) -> bool:
     """Create ``path`` when it is missing; True when it was created now."""
     jpath, fs = _fs(spark, path)
@@ -128,16 +134,30 @@ def idempotent_batch_writer(sink: str, transform: Callable[[DataFrame], DataFram
     new folder ``<sink>/batch_id=<n>/attempt=<a>`` and deletes nothing.  A
     replayed batch (same offsets, so the same rows) gets a second attempt;
     :func:`read_batches` reads only the newest attempt of every batch, so the
-    batch counts once.  ``after_write`` runs after the write and before Spark
-    records the batch as done."""
+    batch counts once.  ``transform`` may read the batch several times: it is
+    kept until the write is done.  ``after_write`` runs after the write and
+    before Spark records the batch as done."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        out.write.mode("errorifexists").parquet(batch_folder(sink, batch_id))
+        kept = batch.persist() if transform else batch
+        try:
+            out = transform(kept) if transform else kept
+            out.write.mode("errorifexists").parquet(batch_folder(sink, batch_id))
+        finally:
+            if transform:
+                kept.unpersist()
         if after_write:
             after_write(batch_id)
     return write
 
 
+def write_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True,
+                  processing_time: str = "10 seconds") -> StreamingQuery:
+    """Start a stream that hands each of its batches to ``write``."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
 def _stored(spark: SparkSession, sink: str) -> DataFrame:
     """Rows of the newest attempt of every batch, with ``batch_id``."""
     stored = spark.read.parquet(sink)

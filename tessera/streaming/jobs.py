@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -19,6 +19,7 @@ from tessera.functions.text import utf8_text
 from tessera.operators import lines as LC
 from tessera.operators import logs as L
 from tessera.streaming import core
+from tessera.streaming.latest import LatestTable, newest
 
 EVENT_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
     {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in [
@@ -39,7 +40,13 @@ MEASUREMENT_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
         ("specimen_id", "long"), ("sepal_length", "double"), ("sepal_width", "double"),
         ("petal_length", "double"), ("petal_width", "double"), ("species", "string")]]})
 
+#: A message of the arrivals topic, as :func:`publish_arrivals` writes it.
+ARRIVAL_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
+    {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in [
+        ("event_id", "string"), ("value", "binary"), ("publish_time", "timestamp")]]})
+
 NEW_OBJECT = "OBJECT_FINALIZE"
+REMOVED_OBJECT = ("OBJECT_DELETE", "OBJECT_ARCHIVE")
 
 
 def new_object_notices(events: DataFrame, bucket: str) -> DataFrame:
@@ -85,11 +92,8 @@ def consume(spark: SparkSession, messages: DataFrame, subscription: core.Subscri
     offsets on restart and stored as a second attempt of the same batch;
     readers take one attempt per batch, so nothing counts twice."""
     subscription.ensure(spark)
-    once = core.once_per_key(messages, "message_id")
     writer = core.idempotent_batch_writer(subscription.sink, work, after_write)
-    ws = once.writeStream.option("checkpointLocation", subscription.checkpoint).foreachBatch(writer)
-    ws = ws.trigger(availableNow=True) if available_now else ws.trigger(processingTime="10 seconds")
-    return ws.start()
+    return core.write_batches(core.once_per_key(messages, "message_id"), writer, subscription.checkpoint, available_now)
 
 
 def decode_payload(batch: DataFrame) -> DataFrame:
@@ -98,37 +102,71 @@ def decode_payload(batch: DataFrame) -> DataFrame:
     return batch.select("message_id", utf8_text(F.col("data")).alias("text"))
 
 
-def stream_object_line_counts(events: DataFrame, objects: DataFrame, sink: str, checkpoint: str, bucket: str,
-                              available_now: bool = True) -> StreamingQuery:
-    """For each new-object notification, the LF count of the named object's
-    content (null when there is no such object or it is not UTF-8).
+#: Stored objects (name, content): a table, or a function that every batch calls
+#: to see the objects as they are then.
+Objects = DataFrame | Callable[[], DataFrame]
 
-    The object table is static; each micro-batch of notifications is joined
-    to its per-object counts on the name."""
-    counts = LC.object_line_counts(objects)
-    out = new_object_notices(events, bucket).join(counts, "name", "left").select(
-        "event_id", "name", F.col("n_lines").cast("bigint").alias("n_lines"))
-    return core.write_files(out, sink, checkpoint, available_now)
 
+def with_line_counts(batch: DataFrame, objects: Objects, count: Callable[[DataFrame], DataFrame], id_col: str) -> DataFrame:
+    """Add ``n_lines`` of the object that each row's ``name`` names, by the rule ``count``.
+
+    It is null where no object has the name.  Only objects that the batch names are
+    read.  A row without a name looks up a key of its own that no object has, so that
+    such rows don't meet in one task."""
+    counts = count(LC.named_objects(objects() if callable(objects) else objects, batch))
+    key = F.when(F.col("name") != "", F.col("name")).otherwise(F.concat(F.lit("\0"), F.col(id_col)))
+    return batch.withColumn("_key", key).join(counts.select(F.col("name").alias("_key"), "n_lines"), "_key", "left").drop("_key")
 
-def _name_key(name: Column, message_id: Column) -> Column:
-    """The object to look up.  A message without a usable name gets a key of its
-    own that no object has, so that such messages do not meet in one task."""
-    return F.when(name != "", name).otherwise(F.concat(F.lit("\0"), message_id))
 
+def stream_object_line_counts(events: DataFrame, objects: Objects, sink: str, checkpoint: str, bucket: str,
+                              available_now: bool = True) -> StreamingQuery:
+    """For each new-object notification, the LF count of the named object's
+    content (null when there is no such object or it is not UTF-8)."""
+    notices = new_object_notices(events, bucket).select("event_id", "name")
+    writer = core.idempotent_batch_writer(
+        sink, lambda batch: with_line_counts(batch, objects, LC.object_line_counts, "event_id"))
+    return core.write_batches(notices, writer, checkpoint, available_now)
 
-def stream_message_line_counts(spark: SparkSession, messages: DataFrame, objects: DataFrame,
-                               subscription: core.Subscription, available_now: bool = True) -> StreamingQuery:
+
+def stream_message_line_counts(spark: SparkSession, messages: DataFrame, objects: Objects, subscription: core.Subscription,
+                               available_now: bool = True, id_col: str = "message_id", payload: str = "data",
+                               after_write: Callable[[int], None] | None = None) -> StreamingQuery:
     """Subscriber: each message's payload names an object; store the object's
     line count as a line reader sees it (null for a payload that is not UTF-8,
-    empty, or names no object)."""
+    empty, or names no object).  A message counts as delivered once its row is
+    stored; redeliveries add none."""
     subscription.ensure(spark)
-    counts = LC.file_line_counts(objects).select(F.col("name").alias("_key"), "n_lines")
-    named = core.once_per_key(messages, "message_id").select(
-        "message_id", utf8_text(F.col("data")).alias("name"))
-    out = named.withColumn("_key", _name_key(F.col("name"), F.col("message_id"))).join(counts, "_key", "left").select(
-        "message_id", "name", F.col("n_lines").cast("bigint").alias("n_lines"))
-    return core.write_files(out, subscription.sink, subscription.checkpoint, available_now)
+    named = core.once_per_key(messages, id_col).select(id_col, utf8_text(F.col(payload)).alias("name"))
+    writer = core.idempotent_batch_writer(
+        subscription.sink, lambda batch: with_line_counts(batch, objects, LC.file_line_counts, id_col), after_write)
+    return core.write_batches(named, writer, subscription.checkpoint, available_now)
+
+
+def bucket_contents(root: str) -> LatestTable:
+    """The table of :func:`stream_bucket_contents`: the latest event of every object."""
+    schema = StructType.fromJson({"type": "struct", "fields": [
+        {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in [
+            ("name", "string"), ("event_time", "timestamp"), ("generation", "long"), ("event_id", "string"),
+            ("stored", "boolean"), ("n_lines", "long")]]})
+    return LatestTable(root, schema, "name", ("event_time", "generation", "event_id"))
+
+
+def stream_bucket_contents(events: DataFrame, objects: Objects, contents: LatestTable, checkpoint: str, bucket: str,
+                           available_now: bool = True) -> StreamingQuery:
+    """Keep ``contents`` up to date as objects are written, replaced and removed.
+
+    Each batch adds the last event of every object that it mentions, with the LF
+    count of the object if that event wrote it.  An event that comes late loses to
+    the newer one on record; the query itself holds no state."""
+    changes = events.where((F.col("bucket") == bucket) & F.col("event_type").isin(NEW_OBJECT, *REMOVED_OBJECT)).select(
+        "name", "event_time", "generation", "event_id", (F.col("event_type") == NEW_OBJECT).alias("stored"))
+
+    def count(batch: DataFrame) -> DataFrame:
+        last = newest(batch, contents.key, contents.order)
+        written = with_line_counts(last.where("stored"), objects, LC.object_line_counts, "event_id")
+        return written.unionByName(last.where("not stored"), allowMissingColumns=True)
+
+    return core.write_batches(changes, contents.batch_writer(count), checkpoint, available_now)
 
 
 def stream_quarantine(lines: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -3,14 +3,18 @@ subscriptions are independent, failed batches are stored once."""
 
 from __future__ import annotations
 
+import dataclasses
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from oracle import normalized
+from oracle import assert_same, normalized
 from tessera.operators import logs as L
+from tessera.operators.lines import named_objects
 from tessera.plans import streams as jobs
 from tessera.plans import tabular
 from tessera.streaming import core
@@ -148,3 +152,100 @@ def test_late_rows_are_not_lost(spark, mid_dir, tmp_path):
 
     arrive("topic_messages", S.MESSAGE_SCHEMA, lambda stream: S.stream_message_line_counts(
         spark, stream, objects, Here(str(tmp_path), "late")), "message_id", F.lit(True))
+
+
+def _arrivals(spark, tables, folder, order, parts=4):
+    """The notifications as files of ``folder``, in the given order; returns their names."""
+    rows = spark.read.parquet(f"{tables}/object_events.parquet")
+    rows.repartitionByRange(parts, order).write.parquet(str(folder))
+    return sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+
+
+def _move(files, staging, watched):
+    os.makedirs(watched, exist_ok=True)
+    for name in files:
+        os.rename(staging / name, watched / name)
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_arrival_chain_matches_sql(spark, tables, request, tmp_path):
+    folder = request.getfixturevalue(tables)
+    got = jobs.stream_publish_then_subscribe(spark, folder, str(tmp_path))
+    assert_same(got, folder, jobs.STREAM_PUBLISH_THEN_SUBSCRIBE_SQL)
+    # nothing new arrived: neither side adds a row
+    assert_same(jobs.stream_publish_then_subscribe(spark, folder, str(tmp_path)), folder, jobs.STREAM_PUBLISH_THEN_SUBSCRIBE_SQL)
+
+
+def test_arrival_chain_survives_a_stop_on_either_side(spark, mid_dir, tmp_path):
+    staging, watched, topic = tmp_path / "staging", tmp_path / "watched", str(tmp_path / "topic")
+    files = _arrivals(spark, mid_dir, staging, F.col("publish_time").desc())
+    objects = spark.read.parquet(f"{mid_dir}/text_objects.parquet")
+    sub = core.Subscription(str(tmp_path / "subscriptions"), "counter")
+
+    def publish():
+        core.run_to_end(S.publish_arrivals(spark, core.read_stream(spark, str(watched), S.EVENT_SCHEMA, 1), topic,
+                                           str(tmp_path / "publisher"), jobs.LANDING_BUCKET))
+
+    def count(after_write=None):
+        core.run_to_end(S.stream_message_line_counts(spark, core.read_stream(spark, topic, S.ARRIVAL_SCHEMA), objects, sub,
+                                                     id_col="event_id", payload="value", after_write=after_write))
+
+    def stop(batch_id):
+        raise jobs.InjectedFailure("stopped after storing the rows, before acknowledging them")
+
+    _move(files[:2], staging, watched)
+    publish()
+    with pytest.raises(Exception, match="before acknowledging"):
+        count(stop)
+    _move(files[2:3], staging, watched)
+    publish()  # the publisher goes on while the subscriber is down
+    count()
+    _move(files[3:], staging, watched)
+    count()  # nothing new in the topic: the publisher is down
+    publish()
+    count()
+    assert_same(core.read_batches(spark, sub.sink, StructType.fromDDL("event_id string, name string, n_lines long")),
+                mid_dir, jobs.STREAM_PUBLISH_THEN_SUBSCRIBE_SQL)
+
+
+@pytest.mark.parametrize("newest_first", [True, False])
+def test_bucket_table_does_not_depend_on_arrival_order(spark, mid_dir, tmp_path, newest_first):
+    staging, watched = tmp_path / "staging", tmp_path / "watched"
+    order = F.col("event_time").desc() if newest_first else F.xxhash64("event_id", "publish_time")
+    files = _arrivals(spark, mid_dir, staging, order, 6)
+    contents = dataclasses.replace(S.bucket_contents(str(tmp_path / "contents")), fold_every=2)
+    objects = spark.read.parquet(f"{mid_dir}/text_objects.parquet")
+    for part in (files[:3], files[3:]):
+        _move(part, staging, watched)
+        core.run_to_end(S.stream_bucket_contents(core.read_stream(spark, str(watched), S.EVENT_SCHEMA, 1), objects, contents,
+                                                 str(tmp_path / "checkpoint"), jobs.LANDING_BUCKET))
+    assert len(os.listdir(tmp_path / "contents" / "folds")) == 3
+    there = contents.read(spark).where("stored").select("name", F.col("event_time").alias("written_at"), "n_lines")
+    assert_same(there, mid_dir, jobs.STREAM_BUCKET_LINE_COUNTS_SQL)
+
+
+def test_deleted_objects_leave_the_bucket_table(spark, tmp_path):
+    when = [datetime(2024, 1, day) for day in range(1, 5)]
+    events = [("a", "OBJECT_FINALIZE", "b", "kept", 1, when[0]), ("b", "OBJECT_DELETE", "b", "gone", 2, when[2]),
+              ("c", "OBJECT_FINALIZE", "b", "gone", 1, when[1]), ("d", "OBJECT_METADATA_UPDATE", "b", "kept", 9, when[3]),
+              ("e", "OBJECT_ARCHIVE", "other", "kept", 9, when[3]), ("f", "OBJECT_FINALIZE", "b", "kept", 3, when[1])]
+    watched, contents = str(tmp_path / "watched"), S.bucket_contents(str(tmp_path / "contents"))
+    objects = spark.createDataFrame([("kept", b"one\ntwo\n"), ("gone", b"")], "name string, content binary")
+    seen = []
+    for event in events:
+        row = spark.createDataFrame([(*event, event[5])], S.EVENT_SCHEMA)
+        row.write.mode("append").parquet(watched)
+        core.run_to_end(S.stream_bucket_contents(core.read_stream(spark, watched, S.EVENT_SCHEMA), lambda: objects, contents,
+                                                 str(tmp_path / "checkpoint"), "b"))
+        seen.append({(r.name, r.event_id, r.n_lines) for r in contents.read(spark).where("stored").collect()})
+    assert seen == [{("kept", "a", 2)}] * 5 + [{("kept", "f", 2)}]
+
+
+def test_only_named_objects_are_read(spark, mid_dir):
+    objects = spark.read.parquet(f"{mid_dir}/text_objects.parquet").select("name", "content")
+    names = objects.orderBy("name").select("name").limit(7).union(spark.createDataFrame([("no such",), (None,)], "name string"))
+    for listed in (1000, 3):
+        found = named_objects(objects, names, listed)
+        assert {r.name for r in found.collect()} == {r.name for r in names.collect()} - {"no such", None}
+        plan = found._jdf.queryExecution().toString()
+        assert ("In(name" if listed > 9 else "GreaterThanOrEqual(name") in plan.split("PushedFilters")[1]
