@@ -169,6 +169,20 @@ def stream_predict(spark: SparkSession, tables_dir: str, work_dir: str | None =
         "specimen_id", F.col("prediction").cast("int").alias("prediction"), "predicted_label")
 
 
+def stream_predict_from_topic(spark: SparkSession, topic: str, model_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Measurement messages of the ``topic`` folder, scored as they arrive by the saved
+    tabular model.  Messages that can't be scored are in ``<work>/dead_letters``.
+
+    Returns ``specimen_id, predicted_label``."""
+    work = _work(spark, work_dir, "predict-from-topic")
+    messages = core.read_stream(spark, topic, S.KEYED_SCHEMA)
+    core.run_to_end(S.stream_predict_messages(PipelineModel.load(model_dir), messages, tabular.SHORT_FEATURES,
+                                              f"{work}/predictions", f"{work}/dead_letters", f"{work}/checkpoint"))
+    log.warning("messages that could not be scored: %d",
+                core.read_batches(spark, f"{work}/dead_letters", S.KEYED_SCHEMA).count())
+    return core.read_batches(spark, f"{work}/predictions", StructType.fromDDL("specimen_id long, predicted_label string"))
+
+
 # DuckDB statements stating the same results over the stored tables.
 PUBLISH_ARRIVALS_SQL = f"""
 SELECT DISTINCT ON (event_id) event_id, encode(name) AS value FROM object_events

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -45,6 +45,10 @@ ARRIVAL_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
     {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in [
         ("event_id", "string"), ("value", "binary"), ("publish_time", "timestamp")]]})
 
+#: A keyed message as a broker delivers it.
+KEYED_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
+    {"name": n, "type": "binary", "nullable": True, "metadata": {}} for n in ("key", "value")]})
+
 NEW_OBJECT = "OBJECT_FINALIZE"
 REMOVED_OBJECT = ("OBJECT_DELETE", "OBJECT_ARCHIVE")
 
@@ -213,3 +217,39 @@ def stream_predict(model: PipelineModel, rows: DataFrame, names: list[str], feat
 def scoring_model(model: PipelineModel) -> PipelineModel:
     """The fitted pipeline without its first (label index) stage."""
     return PipelineModel(stages=list(model.stages[1:]))
+
+
+def numbers_in(value: Column, count: int) -> Column:
+    """The ``count`` numbers that a payload holds as UTF-8 text with commas between
+    them; null when it holds anything else."""
+    pieces = F.split(utf8_text(value), ",", -1)
+    numbers = F.transform(pieces, lambda p: F.when(p.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"), p.cast("double")))
+    whole = (F.size(pieces) == count) & F.forall(numbers, lambda n: F.coalesce(F.abs(n) < float("inf"), F.lit(False)))
+    return F.when(whole, numbers)
+
+
+def stream_predict_messages(model: PipelineModel, messages: DataFrame, features: list[str], sink: str, dead_letters: str,
+                            checkpoint: str, available_now: bool = True,
+                            after_write: Callable[[int], None] | None = None) -> StreamingQuery:
+    """Score measurements that arrive as messages (``key``, ``value``).
+
+    The key is the specimen's id and the value its measurements in the order of
+    ``features``.  ``sink`` gets ``specimen_id, predicted_label``; messages without as
+    many numbers go to ``dead_letters`` as they are.  A batch is acknowledged once both
+    are stored."""
+    scorer = scoring_model(model)
+
+    def score(batch: DataFrame) -> DataFrame:
+        rows = batch.where("numbers is not null").select(
+            utf8_text(F.col("key")).try_cast("bigint").alias("specimen_id"), *[F.col("numbers")[i].alias(c) for i, c in enumerate(features)])
+        return scorer.transform(rows).select("specimen_id", F.col("predictedLabel").alias("predicted_label"))
+
+    set_aside = core.idempotent_batch_writer(dead_letters, lambda batch: batch.where("numbers is null").select("key", "value"))
+    store = core.idempotent_batch_writer(sink, score, after_write)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        set_aside(batch, batch_id)
+        store(batch, batch_id)
+
+    read = messages.select("key", "value", numbers_in(F.col("value"), len(features)).alias("numbers"))
+    return core.write_batches(read, write, checkpoint, available_now)

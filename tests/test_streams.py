@@ -249,3 +249,29 @@ def test_only_named_objects_are_read(spark, mid_dir):
         assert {r.name for r in found.collect()} == {r.name for r in names.collect()} - {"no such", None}
         plan = found._jdf.queryExecution().toString()
         assert ("In(name" if listed > 9 else "GreaterThanOrEqual(name") in plan.split("PushedFilters")[1]
+
+
+def test_messages_are_scored_or_set_aside(spark, mid_dir, tmp_path):
+    job = tabular.FittedJob(spark, mid_dir, model_dir=str(tmp_path / "model"))
+    rows = tabular.read_table(spark, mid_dir).toDF(*tabular.POSITIONAL_NAMES).dropna(subset=tabular.SHORT_FEATURES)
+    whole = rows.select(F.encode(F.col("id").cast("string"), "UTF-8").alias("key"),
+                        F.encode(F.concat_ws(",", *tabular.SHORT_FEATURES), "UTF-8").alias("value"))
+    # made-up messages that hold no four numbers
+    bad = [b"", b"1,2,3", b"1,2,3,", b"1,2,3,4,5", b"1,2,3,x", b"1,2,3,NaN", b"1,2,3,1e999", b"1,2,3,4\xff", b"1,2,3, 4", b"1,2,3,4d", None]
+    odd = spark.createDataFrame([(b"7", value) for value in bad], S.KEYED_SCHEMA)
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    whole.unionByName(odd).repartition(3).write.parquet(topic)
+
+    def stop(batch_id):
+        if batch_id == 1:
+            raise jobs.InjectedFailure("stopped before acknowledging")
+
+    stream = core.read_stream(spark, topic, S.KEYED_SCHEMA, 1)
+    with pytest.raises(Exception, match="before acknowledging"):
+        core.run_to_end(S.stream_predict_messages(job.model, stream, tabular.SHORT_FEATURES, f"{out}/predictions",
+                                                  f"{out}/dead_letters", f"{out}/checkpoint", after_write=stop))
+    got = jobs.stream_predict_from_topic(spark, topic, job.model_dir, out)
+    want = S.scoring_model(job.model).transform(rows).select("id", "predictedLabel")
+    assert _rows(got) == _rows(want)
+    left = core.read_batches(spark, f"{out}/dead_letters", S.KEYED_SCHEMA).collect()
+    assert sorted((r.value for r in left), key=repr) == sorted(bad, key=repr) and {bytes(r.key) for r in left} == {b"7"}
