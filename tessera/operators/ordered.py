@@ -27,27 +27,33 @@ def range_count(df: DataFrame) -> int:
     return max(width, spark.sparkContext.defaultParallelism)
 
 
-def _ranged(df: DataFrame, keys: Sequence[str], n_ranges: int | None) -> DataFrame:
-    """The rows range-partitioned with their range number, written once to the
-    shared checkpoint folder: the numbering and the offsets both read this copy,
-    so the input is not computed twice and lost executors do not change it."""
-    shared_root(df.sparkSession)
-    ranged = df.repartitionByRange(n_ranges or range_count(df), *keys).withColumn("_range", F.spark_partition_id())
-    return ranged.checkpoint(eager=True)
+#: Range offsets that are sent to all tasks; more of them are joined instead.
+MOST_OFFSETS = 100_000
 
 
 def global_positions(df: DataFrame, group: str, order_cols: Sequence[str], n_ranges: int | None = None) -> DataFrame:
     """Add ``position``: the 0-based rank of each row inside its ``group`` by
-    ``order_cols`` (which must be unique within a group)."""
-    ranged = _ranged(df, [group, *order_cols], n_ranges)
-    counts = ranged.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    local = Window.partitionBy(group, "_range").orderBy(*order_cols)
-    numbered = ranged.withColumn("_local", F.row_number().over(local) - 1)
-    return numbered.join(offsets.select(group, "_range", "_offset"), [group, "_range"]) \
-        .withColumn("position", (F.col("_offset") + F.col("_local")).cast("bigint")) \
-        .drop("_range", "_offset", "_local")
+    ``order_cols`` (which must be unique within a group).
+
+    Rows are shuffled once, into ranges, and written to the shared checkpoint
+    folder: numbering and offsets both read this copy, so the input is not computed
+    twice and lost executors do not change it.  The result keeps the ranges as its
+    partitions, sorted."""
+    shared_root(df.sparkSession)
+    keys = [group, *order_cols]
+    # the id counts a partition's rows in order below bit 33 and holds its number above
+    ranged = df.repartitionByRange(n_ranges or range_count(df), *keys).sortWithinPartitions(*keys) \
+        .withColumn("_place", F.monotonically_increasing_id()).checkpoint(eager=True)
+    number = F.shiftright("_place", 33)
+    parts = ranged.groupBy(F.col(group).alias("_group"), number.alias("_range")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
+    before = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_group", "_range", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_offset"))
+    known = offsets.limit(MOST_OFFSETS + 1).collect()
+    if len(known) <= MOST_OFFSETS:
+        offsets = F.broadcast(df.sparkSession.createDataFrame(known, offsets.schema))
+    same = ranged[group].eqNullSafe(offsets["_group"]) & (F.shiftright(ranged["_place"], 33) == offsets["_range"])
+    return ranged.join(offsets, same).withColumn("position", F.col("_place") + F.col("_offset")).select(*df.columns, "position")
 
 
 def running_sums(df: DataFrame, group_cols: Sequence[str], order_col: str, values: Mapping[str, Column],

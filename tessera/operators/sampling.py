@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.permutation import permuted
 from tessera.operators.ordered import global_positions
 
 
@@ -24,11 +25,6 @@ def hash_fraction(*parts: Column | str) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / float(1 << 32)
 
 
-def hash_order_key(*parts: Column | str) -> Column:
-    """A hex string that orders rows at random, as a function of the parts."""
-    return F.md5(F.concat_ws(":", *[F.col(p) if isinstance(p, str) else p.cast("string") for p in parts]))
-
-
 def split_part(key: Column | str, seed: int, weights: Sequence[float] = (0.8, 0.2),
                names: Sequence[str] = ("train", "test")) -> Column:
     """Name of the part a key falls in, for weights that are normalised to 1."""
@@ -51,20 +47,30 @@ def train_test_split(df: DataFrame, key: str, seed: int, weights: Sequence[float
     return df.withColumn("part", split_part(key, seed, weights, names))
 
 
+def numbered(examples: DataFrame, id_col: str, split_col: str, n_ranges: int | None = None) -> DataFrame:
+    """``position`` of every example in its split by id: the order of all epochs is
+    derived from it, so examples are sorted once however often they are reshuffled."""
+    return global_positions(examples.select(id_col, split_col), split_col, [id_col], n_ranges)
+
+
+def epoch_batches(rows: DataFrame, id_col: str, split_col: str, epoch: int, seed: int, batch_size: int = 32,
+                  shuffled_split: str = "train") -> DataFrame:
+    """Batches of one epoch for rows from :func:`numbered`, without a shuffle.
+
+    The shuffled split takes a permutation of its positions that (seed, epoch)
+    fixes; other splits keep id order.  Every batch has ``batch_size`` rows except a
+    shorter last one."""
+    total = rows.where(F.col(split_col) == shuffled_split).count()
+    position = F.when(F.col(split_col) == shuffled_split, permuted(F.col("position"), total, f"{seed}:{epoch}")) \
+        .otherwise(F.col("position"))
+    return rows.select(id_col, split_col, F.lit(epoch).cast("int").alias("epoch"), position.alias("position")) \
+        .withColumn("batch", F.floor(F.col("position") / batch_size).cast("bigint"))
+
+
 def assign_batches(examples: DataFrame, id_col: str, split_col: str, epoch: int, seed: int,
                    batch_size: int = 32, shuffled_split: str = "train", n_ranges: int | None = None) -> DataFrame:
-    """Number examples into batches per split: ``position`` and ``batch``.
-
-    The shuffled split is ordered by a hash of (seed, epoch, id), so the order
-    changes every epoch; other splits keep id order.  Every batch has
-    ``batch_size`` rows except a shorter last one."""
-    keyed = examples.select(id_col, split_col).withColumn(
-        "_key", F.when(F.col(split_col) == shuffled_split,
-                       hash_order_key(F.lit(str(seed)), F.lit(str(epoch)), F.col(id_col)))
-        .otherwise(F.lit("")))
-    ranked = global_positions(keyed, split_col, ["_key", id_col], n_ranges)
-    return ranked.select(id_col, split_col, F.lit(epoch).cast("int").alias("epoch"), "position",
-                         F.floor(F.col("position") / batch_size).cast("bigint").alias("batch"))
+    """Number examples into batches per split for one epoch: ``position`` and ``batch``."""
+    return epoch_batches(numbered(examples, id_col, split_col, n_ranges), id_col, split_col, epoch, seed, batch_size, shuffled_split)
 
 
 def preview(df: DataFrame, order_col: str, offset: int = 0, n: int = 5) -> DataFrame:

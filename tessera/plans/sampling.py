@@ -37,11 +37,3 @@ def assign_batches(spark: SparkSession, tables_dir: str, epoch: int = 0, seed: i
 PREVIEW_SQL = """
 SELECT image_id, split, label, pixels FROM (SELECT DISTINCT ON (image_id) * FROM digit_images)
 ORDER BY image_id LIMIT 5"""
-
-ASSIGN_BATCHES_SQL = f"""
-WITH d AS (SELECT DISTINCT image_id, split FROM digit_images),
-r AS (SELECT image_id, split, 0 AS epoch,
-             row_number() OVER (PARTITION BY split ORDER BY
-                 CASE WHEN split = 'train' THEN md5('{BATCH_SEED}:0:' || image_id) ELSE '' END, image_id) - 1 AS position
-      FROM d)
-SELECT image_id, split, epoch::INTEGER AS epoch, position::BIGINT AS position, (position // 32)::BIGINT AS batch FROM r"""

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.functions.permutation import permuted
 from tessera.operators import networks as N
 from tessera.operators import training as T
 from tessera.plans import networks as jobs
@@ -44,30 +45,43 @@ def _examples(spark, n=200, dim=6, classes=3, seed=0):
     return spark.createDataFrame(rows, "id bigint, label int, x array<double>"), x, y
 
 
-def test_one_shard_epoch_equals_serial_sgd(spark):
-    df, x, y = _examples(spark)
-    trainer = T.NetworkTrainer(spark, SMALL_DENSE, seed=3, batch_size=32, shards=1, merges=1)
-    opt = N.Optimizer("sgd", rate=0.05, momentum=0.9, weight_decay=1e-3)
+@pytest.mark.parametrize("optimizer", [N.Optimizer("sgd", rate=0.05, momentum=0.9, weight_decay=1e-3), N.Optimizer("adam", rate=0.01)])
+def test_any_number_of_tasks_equals_one_machine(spark, optimizer):
+    df, x, y = _examples(spark, n=210)
+    want = N.init_params(SMALL_DENSE, 3)
+    state, losses = optimizer.init_state(want), []
+    for epoch in range(2):
+        places = spark.range(210).select(permuted(F.col("id"), 210, f"3:{epoch}")).collect()
+        order = np.argsort([r[0] for r in places])
+        assert sorted(order) == list(range(210))
+        for batch in np.split(order, range(32, 210, 32)):
+            _, loss, grads = N.gradients(SMALL_DENSE, want, x[batch], y[batch])
+            optimizer.step(want, grads, state)
+            losses.extend(loss)
+    for tasks in (1, 2, 4):
+        trainer = T.NetworkTrainer(spark, SMALL_DENSE, seed=3, tasks=tasks)
+        got, history = trainer.fit(df.repartition(5), optimizer, 2)
+        for k in want:
+            np.testing.assert_allclose(got[k], want[k], atol=1e-9)
+        assert history[1].n == 210 and abs(history[1].loss - np.mean(losses[210:])) < 1e-9
+
+
+def test_tasks_without_rows_take_part(spark):
+    df, x, y = _examples(spark, n=2)
+    opt = N.Optimizer("sgd", rate=0.1)
+    want = N.init_params(SMALL_DENSE, 3)
+    opt.step(want, N.gradients(SMALL_DENSE, want, x, y)[2], {})
+    for tasks in (1, 4):
+        got, history = T.NetworkTrainer(spark, SMALL_DENSE, seed=3, tasks=tasks).fit(df, opt, 1)
+        assert history[0].n == 2 and jobs.weights_close(got, want) < 1e-12
     start = N.init_params(SMALL_DENSE, 3)
-    placed = trainer.place(df)
-    got, _, res = trainer.epoch(placed, {k: v.copy() for k, v in start.items()}, opt.init_state(start), opt, 0)
-    order = [r.id for r in placed.sortWithinPartitions(F.xxhash64(F.lit(3), F.lit(0), F.col("id")), "id")
-             .select("id").collect()]
-    want, state = {k: v.copy() for k, v in start.items()}, opt.init_state(start)
-    losses = []
-    for b in range(0, len(order), 32):
-        idx = order[b:b + 32]
-        _, loss, grads = N.gradients(SMALL_DENSE, want, x[idx], y[idx])
-        opt.step(want, grads, state)
-        losses.extend(loss)
-    for k in want:
-        np.testing.assert_allclose(got[k], want[k], atol=1e-12)
-    assert res.n == len(order) and abs(res.loss - np.mean(losses)) < 1e-12
-
-
-def test_sharded_training_learns_and_scores_do_not_depend_on_partitions(spark):
+    kept, history = T.NetworkTrainer(spark, SMALL_DENSE, seed=3).fit(df.limit(0), opt, 1)
+    assert history[0].n == 0 and jobs.weights_close(kept, start) == 0
+
+
+def test_training_learns_and_scores_do_not_depend_on_partitions(spark):
     df, _, _ = _examples(spark, n=600)
-    trainer = T.NetworkTrainer(spark, SMALL_DENSE, seed=5, batch_size=16, shards=4, merges=3)
+    trainer = T.NetworkTrainer(spark, SMALL_DENSE, seed=5, batch_size=16)
     params, history = trainer.fit(df, N.Optimizer("adam", rate=0.02), 10)
     assert history[-1].loss < history[0].loss and history[-1].accuracy > 0.9
     a = T.score(spark, df.repartition(1), SMALL_DENSE, params, True)
@@ -110,37 +124,6 @@ def test_digit_job_scores_and_evaluation(spark, small_dir, tmp_path):
     assert ev[None].n == scored.count() == sum(ev[k].n for k in range(10))
 
 
-def test_tree_merge_equals_weighted_mean(spark):
-    rng = np.random.default_rng(1)
-    shards = 37
-    values = rng.normal(size=(shards, 5))
-    n = rng.integers(1, 50, shards)
-    rows = [("param", "w", 0, s, int(n[s]), (values[s] * n[s]).tolist()) for s in range(shards)]
-    df = spark.createDataFrame(rows, T.MERGED)
-    merged = T.merge_shards(df, shards, fan_in=4).collect()
-    assert len(merged) == 1 and merged[0]["n"] == n.sum()
-    np.testing.assert_allclose(np.array(merged[0]["values"]) / merged[0]["n"],
-                               (values * n[:, None]).sum(axis=0) / n.sum(), atol=1e-12)
-
-
-def test_full_batch_step_is_the_same_on_one_and_four_shards(spark):
-    df, _, _ = _examples(spark, n=240)
-    opt = N.Optimizer("sgd", rate=0.1)
-    start = N.init_params(SMALL_DENSE, 9)
-    results = []
-    for shards in (1, 4):
-        trainer = T.NetworkTrainer(spark, SMALL_DENSE, seed=9, batch_size=1000, shards=shards, merges=1)
-        placed = trainer.place(df)
-        assert placed.rdd.getNumPartitions() == shards
-        params, _, res = trainer.epoch(placed, {k: v.copy() for k, v in start.items()}, {}, opt, 0)
-        results.append((params, res))
-        placed.unpersist()
-    (one, r1), (four, r4) = results
-    for k in one:
-        np.testing.assert_allclose(one[k], four[k], atol=1e-12)
-    assert abs(r1.loss - r4.loss) < 1e-12 and r1.n == r4.n == 240
-
-
 def test_digit_network_learns_on_several_tasks(spark, large_dir):
     history = jobs.train_mlp(spark, large_dir).orderBy("epoch").collect()
     assert len(history) == 10 and history[-1].train_accuracy >= 0.9
