@@ -79,3 +79,32 @@ def leaderboard(per_model: DataFrame) -> DataFrame:
     small table."""
     w = Window.orderBy(F.col("accuracy").desc_nulls_last(), F.col("loss").asc_nulls_last(), F.col("model"))
     return per_model.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def compare_pairs(rows: DataFrame, item: str = "image_id", group: str = "model", key: str = "score_id") -> DataFrame:
+    """Per pair of models, how they did on the items that both scored: ``model_a, model_b,
+    n, n_both_right, n_only_a, n_only_b, n_both_wrong``.
+
+    A model's latest score of an item counts.  Items on which the same models were right
+    and wrong are counted together first, so pairs are made per such pattern and not per
+    item, and scores are never joined to themselves."""
+    right = F.max_by(F.coalesce(F.col("prediction") == F.col("label"), F.lit(False)), key).alias("right")
+    latest = rows.groupBy(item, F.col(group).alias("model")).agg(right)
+    patterns = latest.groupBy(item).agg(F.array_sort(F.collect_list(F.struct("model", "right"))).alias("models")) \
+        .groupBy("models").agg(F.count(F.lit(1)).alias("items"))
+    pairs = F.flatten(F.transform("models", lambda a, i: F.transform(
+        F.slice("models", i + 2, F.size("models")), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    a, b = F.col("pair.a.right"), F.col("pair.b.right")
+    counts = {"n": F.lit(True), "n_both_right": a & b, "n_only_a": a & ~b, "n_only_b": b & ~a, "n_both_wrong": ~a & ~b}
+    return patterns.select("items", F.explode(pairs).alias("pair")) \
+        .groupBy(F.col("pair.a.model").alias("model_a"), F.col("pair.b.model").alias("model_b")) \
+        .agg(*[F.sum(F.when(case, F.col("items")).otherwise(0)).alias(name) for name, case in counts.items()])
+
+
+def calibration(rows: DataFrame, bands: int = 5, group: str = "model") -> DataFrame:
+    """Per model and band of ``confidence``, equally wide from 0 to 1: rows, their mean
+    confidence and how many of them are right."""
+    band = F.least(F.floor(F.col("confidence") * bands), F.lit(bands - 1)).cast("int")
+    return rows.groupBy(group, band.alias("band")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("confidence").alias("mean_confidence"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))

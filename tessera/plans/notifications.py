@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.text import utf8_text
 from tessera.session import table
 
 LATE = "1 hour"
@@ -48,6 +49,23 @@ def notification_delay_report(spark: SparkSession, tables_dir: str, late: str =
         F.max("delay_s").alias("max_delay_s"))
 
 
+def arrival_reconciliation(spark: SparkSession, tables_dir: str, bucket: str = "landing-zone-7f3a") -> DataFrame:
+    """Per object name, whether the object is stored and how many notifications and
+    messages announced it, to find files that the arrival chain lost or never announced.
+
+    The three sources become one list of (name, kind, id), and copies fall away before
+    names are counted, so a name with many redeliveries is no large group."""
+    events = table(spark, tables_dir, "object_events").where((F.col("event_type") == "OBJECT_FINALIZE") & (F.col("bucket") == bucket))
+    named = utf8_text(F.col("data"))
+    seen = [table(spark, tables_dir, "text_objects").select("name", F.lit("object").alias("kind"), F.lit("").alias("id")),
+            events.select("name", F.lit("event").alias("kind"), F.col("event_id").alias("id")),
+            table(spark, tables_dir, "topic_messages").where(named != "").select(
+                named.alias("name"), F.lit("message").alias("kind"), F.col("message_id").alias("id"))]
+    return seen[0].union(seen[1]).union(seen[2]).distinct().groupBy("name").agg(
+        (F.count_if(F.col("kind") == "object") > 0).alias("stored"), F.count_if(F.col("kind") == "event").alias("n_events"),
+        F.count_if(F.col("kind") == "message").alias("n_messages"))
+
+
 def _interval_seconds(text: str) -> float:
     amount, unit = text.split()
     scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
@@ -68,3 +86,11 @@ WITH once AS (SELECT event_id, count(*) AS copies, any_value(bucket) AS bucket,
 SELECT bucket, event_type, count(*) AS events, sum(copies - 1) AS redelivered,
        count(*) FILTER (WHERE delay_s > 3600) AS late_events, max(delay_s) AS max_delay_s
 FROM once GROUP BY ALL"""
+
+ARRIVAL_RECONCILIATION_SQL = """
+WITH e AS (SELECT name, count(DISTINCT event_id) AS n FROM object_events
+           WHERE event_type = 'OBJECT_FINALIZE' AND bucket = 'landing-zone-7f3a' GROUP BY name),
+m AS (SELECT try(decode(data)) AS name, count(DISTINCT message_id) AS n FROM topic_messages GROUP BY ALL),
+a AS (SELECT name FROM text_objects UNION SELECT name FROM e UNION SELECT name FROM m WHERE name <> '')
+SELECT name, name IN (SELECT name FROM text_objects) AS stored, coalesce(e.n, 0) AS n_events, coalesce(m.n, 0) AS n_messages
+FROM a LEFT JOIN e USING (name) LEFT JOIN m USING (name)"""

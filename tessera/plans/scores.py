@@ -54,6 +54,19 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
         "model", "n", "loss", "accuracy", "rank")
 
 
+def model_pair_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each pair of models, on how many held-out images both, one or none was right."""
+    return E.compare_pairs(_rows(spark, tables_dir, "test"))
+
+
+def model_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each model is right on held-out images, by how sure it says it is."""
+    scored = _scores(spark, tables_dir).where("split = 'test' and label is not null and logits is not null")
+    rows = scored.select("score_id", "model", "label", argmax_expr(F.col("logits")).alias("prediction"),
+                         F.array_max(softmax_expr(F.col("logits"))).alias("confidence")).dropDuplicates(["score_id"])
+    return E.calibration(rows)
+
+
 def argmax(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per distinct score row, the first index of the largest logit.  Copies
     are exact, so the index is taken first and only scalars are shuffled to
@@ -116,3 +129,16 @@ SOFTMAX_SQL = """
 SELECT score_id, list_transform(logits, lambda x: exp(x - list_max(logits))
          / list_sum(list_transform(logits, lambda y: exp(y - list_max(logits))))) AS probs
 FROM (SELECT DISTINCT ON (score_id) * FROM scored_images)"""
+
+MODEL_PAIR_COMPARISON_SQL = _ROWS_SQL + """
+, l AS (SELECT image_id, model, arg_max(prediction = label, score_id) AS hit FROM rows WHERE split = 'test' GROUP BY ALL)
+SELECT a.model AS model_a, b.model AS model_b, count(*) AS n, count(*) FILTER (a.hit AND b.hit) AS n_both_right,
+       count(*) FILTER (a.hit AND NOT b.hit) AS n_only_a, count(*) FILTER (b.hit AND NOT a.hit) AS n_only_b,
+       count(*) FILTER (NOT a.hit AND NOT b.hit) AS n_both_wrong
+FROM l a JOIN l b ON a.image_id = b.image_id AND a.model < b.model GROUP BY ALL"""
+
+MODEL_CALIBRATION_SQL = _ROWS_SQL + """
+, c AS (SELECT *, 1 / list_sum(list_transform(logits, lambda x: exp(x - list_max(logits)))) AS confidence
+        FROM rows WHERE split = 'test')
+SELECT model, least(floor(confidence * 5), 4)::INTEGER AS band, count(*) AS n, avg(confidence) AS mean_confidence,
+       avg((prediction = label)::DOUBLE) AS accuracy FROM c GROUP BY ALL"""

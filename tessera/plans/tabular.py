@@ -110,7 +110,7 @@ class FittedJob:
         self.indexer = TB.fit_label_indexer(self.rows, "labclass")
         train = self.rows.where(F.col("part") == "train")
         self.n_train = train.count()
-        self.model = TB.fit_pipeline(train, "labclass", SHORT_FEATURES, seed, self.indexer)
+        self.model = TB.fit_pipeline(train, SHORT_FEATURES, seed, self.indexer)
         self.model_dir = model_dir or new_work_dir(spark, "tabular-model")
         self.model.write().save(self.model_dir)
         self.labels = list(self.indexer.labels)
@@ -149,6 +149,23 @@ def flower_forest_error(spark: SparkSession, tables_dir: str, seed: int = SEED)
     return out
 
 
+def forest_component_choice(spark: SparkSession, tables_dir: str, seed: int = SEED, folds: int = 5) -> DataFrame:
+    """Cross-validated accuracy of the forest with one to four principal components.
+
+    Folds go by a hash of the specimen id, so copies share one; every number of
+    components uses the same folds."""
+    renamed = TB.rename_columns(read_table(spark, tables_dir), POSITIONAL_NAMES)
+    usable = TB.complete_rows(renamed, [*SHORT_FEATURES, "labclass"])
+    fold = F.floor(SP.hash_fraction(F.lit(f"fold {seed}"), F.col("id")) * folds).cast("int")
+    rows = TB.fit_label_indexer(usable, "labclass").transform(usable).select(
+        fold.alias("fold"), "class_index", *SHORT_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    found = TB.compare_component_counts(rows, "fold", "class_index", SHORT_FEATURES, seed)
+    rows.unpersist()
+    best = max(found, key=lambda row: (row[2], -row[0]))[0]
+    return spark.createDataFrame([(k, n, right / n if n else None, k == best) for k, n, right in found],
+                                 "k int, n_scored long, accuracy double, is_best boolean")
+
+
 def forest_per_class_accuracy(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """Held-out recall per class index."""
     job = FittedJob(spark, tables_dir, seed)

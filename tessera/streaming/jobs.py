@@ -210,7 +210,7 @@ def stream_predict(model: PipelineModel, rows: DataFrame, names: list[str], feat
     complete = renamed.where(F.greatest(*[F.col(c).isNull() for c in features]) == F.lit(False))
     out = scorer.transform(complete).select(F.col(id_col).alias("specimen_id"),
                                             F.col("prediction").cast("int").alias("prediction"),
-                                            F.col("predictedLabel").alias("predicted_label"))
+                                            "predicted_label")
     return core.write_files(out, sink, checkpoint, available_now)
 
 
@@ -242,7 +242,7 @@ def stream_predict_messages(model: PipelineModel, messages: DataFrame, features:
     def score(batch: DataFrame) -> DataFrame:
         rows = batch.where("numbers is not null").select(
             utf8_text(F.col("key")).try_cast("bigint").alias("specimen_id"), *[F.col("numbers")[i].alias(c) for i, c in enumerate(features)])
-        return scorer.transform(rows).select("specimen_id", F.col("predictedLabel").alias("predicted_label"))
+        return scorer.transform(rows).select("specimen_id", "predicted_label")
 
     set_aside = core.idempotent_batch_writer(dead_letters, lambda batch: batch.where("numbers is null").select("key", "value"))
     store = core.idempotent_batch_writer(sink, score, after_write)

@@ -85,3 +85,16 @@ def test_jobs_match_duckdb(spark, scale):
     assert_same(score_jobs.per_class_accuracy(spark, d), d, score_jobs.PER_CLASS_ACCURACY_SQL)
     assert_same(score_jobs.argmax(spark, d), d, score_jobs.ARGMAX_SQL)
     assert_same(score_jobs.softmax(spark, d), d, score_jobs.SOFTMAX_SQL)
+
+
+def test_pair_comparison_and_calibration_match_duckdb(spark, odd_dir, mid_dir):
+    for tables in (odd_dir, mid_dir):
+        assert_same(score_jobs.model_pair_comparison(spark, tables), tables, score_jobs.MODEL_PAIR_COMPARISON_SQL)
+        assert_same(score_jobs.model_calibration(spark, tables), tables, score_jobs.MODEL_CALIBRATION_SQL)
+
+
+def test_pairs_of_models_share_images(spark):
+    rows = [(1, "a", 1, 0, 0), (2, "b", 1, 0, 0), (3, "b", 1, 0, 1), (4, "c", 1, 0, 0), (5, "a", 2, 1, 0), (6, "c", 2, 1, 1), (7, "B", 3, 1, 1)]
+    scored = spark.createDataFrame(rows, "score_id long, model string, image_id long, label int, prediction int")
+    got = {tuple(r) for r in E.compare_pairs(scored).collect()}
+    assert got == {("a", "b", 1, 0, 1, 0, 0), ("a", "c", 2, 1, 0, 1, 0), ("b", "c", 1, 0, 0, 1, 0)}

@@ -22,3 +22,11 @@ def test_landing_and_digit_reports_match_duckdb(spark, odd_dir):
 
     assert_same(objects.object_arrival_report(spark, odd_dir), odd_dir, objects.OBJECT_ARRIVAL_SQL)
     assert_same(images.digit_class_balance(spark, odd_dir), odd_dir, images.DIGIT_CLASS_BALANCE_SQL)
+
+
+def test_arrival_reconciliation(spark, odd_dir, mid_dir):
+    for tables in (odd_dir, mid_dir):
+        found = notifications.arrival_reconciliation(spark, tables)
+        assert_same(found, tables, notifications.ARRIVAL_RECONCILIATION_SQL)
+        assert found.where("not stored and n_events + n_messages = 0").count() == 0
+        assert found.where("stored").count() == spark.read.parquet(f"{tables}/text_objects.parquet").count()

@@ -92,7 +92,7 @@ def test_stream_predict_equals_batch_scoring(spark, mid_dir, tmp_path):
     rows = tabular.read_table(spark, mid_dir).toDF(*tabular.POSITIONAL_NAMES).dropna(subset=tabular.SHORT_FEATURES)
     batch = scorer.transform(rows).select(F.col("id").alias("specimen_id"),
                                           F.col("prediction").cast("int").alias("prediction"),
-                                          F.col("predictedLabel").alias("predicted_label"))
+                                          "predicted_label")
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
 
@@ -271,7 +271,7 @@ def test_messages_are_scored_or_set_aside(spark, mid_dir, tmp_path):
         core.run_to_end(S.stream_predict_messages(job.model, stream, tabular.SHORT_FEATURES, f"{out}/predictions",
                                                   f"{out}/dead_letters", f"{out}/checkpoint", after_write=stop))
     got = jobs.stream_predict_from_topic(spark, topic, job.model_dir, out)
-    want = S.scoring_model(job.model).transform(rows).select("id", "predictedLabel")
+    want = S.scoring_model(job.model).transform(rows).select("id", "predicted_label")
     assert _rows(got) == _rows(want)
     left = core.read_batches(spark, f"{out}/dead_letters", S.KEYED_SCHEMA).collect()
     assert sorted((r.value for r in left), key=repr) == sorted(bad, key=repr) and {bytes(r.key) for r in left} == {b"7"}

@@ -82,3 +82,25 @@ def test_centring_and_projection_fitted_on_training_rows(spark, fitted):
     means = train.agg(*[F.avg(c) for c in jobs.SHORT_FEATURES]).first()
     scaler = fitted.model.stages[2]
     np.testing.assert_allclose(scaler.mean.toArray(), list(means), rtol=1e-12)
+
+
+def test_component_choice(spark, mid_dir):
+    found = jobs.forest_component_choice(spark, mid_dir).collect()
+    rows = jobs.read_table(spark, mid_dir).dropna()
+    assert [r.k for r in found] == [1, 2, 3, 4] and {r.n_scored for r in found} == {rows.count()}
+    best = max(r.accuracy for r in found)
+    assert [r.k for r in found if r.is_best] == [min(r.k for r in found if r.accuracy == best)]
+    largest = max(r["count"] for r in rows.groupBy("species").count().collect()) / rows.count()
+    assert min(r.accuracy for r in found) > largest and found[2].accuracy >= 0.85
+
+
+def test_axes_from_fold_sums_equal_those_of_the_rows(spark):
+    draw = np.random.default_rng(2)
+    values = draw.normal(size=(90, 3)) @ draw.normal(size=(3, 3)) + 5
+    rows = spark.createDataFrame([(i % 3, *map(float, v)) for i, v in enumerate(values)], "fold int, a double, b double, c double")
+    sums = TB.fold_sums(rows, "fold", ["a", "b", "c"])
+    kept = values[np.arange(90) % 3 != 1]
+    means, axes = TB.principal_axes(sums[0] + sums[2])
+    np.testing.assert_allclose(means, kept.mean(axis=0))
+    want = np.linalg.svd(kept - kept.mean(axis=0))[2].T
+    np.testing.assert_allclose(np.abs(axes), np.abs(want), atol=1e-9)
