@@ -39,9 +39,14 @@ def whole_shares(weights: DataFrame) -> DataFrame:
     return shares.join(F.broadcast(shares.agg(F.sum("share").alias("total"))))
 
 
+def _product(blocks: Column, total: Column) -> Column:
+    """``blocks * total`` as a decimal; a long can't hold it for long orders."""
+    return blocks.cast("decimal(18,0)") * total.cast("decimal(18,0)")
+
+
 def _time(blocks: Column, total: Column, share: Column) -> Column:
     """When so many blocks of a source are due, rounded down."""
-    return F.call_function("div", blocks * total, share)
+    return F.call_function("div", _product(blocks, total), share.cast("decimal(18,0)"))
 
 
 def schedule(sources: DataFrame) -> DataFrame:
@@ -55,7 +60,7 @@ def schedule(sources: DataFrame) -> DataFrame:
 
     def block(i: Column, share: Column, turn: Column, earliest: Column) -> Column:
         """A source's next block; the first field is its deadline, rounded up."""
-        deadline = _time(turn + 1, total, share) + F.when((turn + 1) * total % share > 0, 1).otherwise(0)
+        deadline = _time(turn + 1, total, share) + F.when(_product(turn + 1, total) % share.cast("decimal(18,0)") > 0, 1).otherwise(0)
         return F.struct(deadline.alias("deadline"), i.alias("i"), F.greatest(earliest, _time(turn, total, share)).alias("release"),
                         turn.alias("turn"), share.alias("share"))
 

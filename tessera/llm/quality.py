@@ -75,27 +75,55 @@ def votes(words: Words, fewest_words: int = 20) -> np.ndarray:
     return found
 
 
+def _first_kinds(patterns: np.ndarray, counts: np.ndarray, kinds: int) -> np.ndarray:
+    """How often each labeller may call each kind of bad document bad, to start from.
+
+    The first kind is that of all bad votes; the others follow frequent patterns that are
+    unlike those before."""
+    bad, starts = patterns == 0, [np.full(patterns.shape[1], 0.5)]
+    apart = bad.any(axis=1).astype(float)
+    while len(starts) < kinds:
+        chosen = bad[int((counts * apart).argmax())]
+        starts.append(np.where(chosen, 0.9, 0.1))
+        apart = np.minimum(apart, (bad != chosen).mean(axis=1))
+    return np.stack(starts)
+
+
+def _fit_kinds(patterns: np.ndarray, counts: np.ndarray, kinds: int, rounds: int) -> tuple[float, np.ndarray, np.ndarray]:
+    """(information criterion, documents per pattern and class, bad calls per class and labeller).
+
+    Class 0 is that of good documents, the others are kinds of bad ones."""
+    bad, good = (patterns == 0).astype(float), (patterns == 1).astype(float)
+    calls = np.vstack((np.full(patterns.shape[1], 0.03), _first_kinds(patterns, counts, kinds)))
+    share = np.append(0.8, np.full(kinds, 0.2 / kinds))
+    for _ in range(rounds):
+        odds = np.log(share) + bad @ np.log(calls).T + good @ np.log(1 - calls).T
+        most = odds.max(axis=1, keepdims=True)
+        total = np.exp(odds - most).sum(axis=1, keepdims=True)
+        documents = np.exp(odds - most) / total * counts[:, None]
+        calls = (documents.T @ bad + 0.5) / (documents.T @ (bad + good) + 1)
+        share = (documents.sum(axis=0) + 1) / (counts.sum() + kinds + 1)
+    fit = counts @ (most + np.log(total))[:, 0]
+    return (calls.size + kinds) * np.log(counts.sum()) - 2 * fit, documents, calls
+
+
 def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
     """(probability of good per pattern, accuracies) by expectation-maximisation.
 
     ``patterns`` has a row of votes per distinct pattern, ``counts`` the documents
     with it.  ``accuracies`` has, per labeller, how often it is right on bad and
-    on good documents when it votes.  Labellers are taken to err independently.
-    Each knows one kind of fault, so its vote for a document says little: it is
-    never credited with finding more than half of the bad documents."""
-    right, good_share = np.tile([0.4, 0.97], (patterns.shape[1], 1)), 0.8
-    voted, good = patterns >= 0, patterns == 1
-    for _ in range(rounds):
-        if_good = np.where(good, right[:, 1], 1 - right[:, 1])
-        if_bad = np.where(good, 1 - right[:, 0], right[:, 0])
-        odds = np.log(good_share / (1 - good_share)) + np.where(voted, np.log(if_good / if_bad), 0).sum(axis=1)
-        chance = 1 / (1 + np.exp(-odds))
-        weight = np.column_stack((1 - chance, chance)) * counts[:, None]
-        agree = np.stack((voted & ~good, good))
-        right = np.stack([(weight[:, k] @ agree[k] + 0.5) / (weight[:, k] @ voted + 1) for k in (0, 1)], axis=1)
-        right[:, 0] = np.minimum(right[:, 0], 0.5)
-        good_share = (weight[:, 1].sum() + 0.8) / (counts.sum() + 1)
-    return chance, right
+    on good documents when it votes.  Labellers are taken to err independently on
+    documents of one kind.  Since each may know another fault, bad documents can be of
+    several kinds: as many as the votes call for, by the Bayesian information criterion."""
+    best = _fit_kinds(patterns, counts, 1, rounds)
+    for kinds in range(2, patterns.shape[1] + 1):
+        found = _fit_kinds(patterns, counts, kinds, rounds)
+        if found[0] >= best[0]:
+            break
+        best = found
+    _, documents, calls = best
+    voted = documents[:, 1:].T @ (patterns >= 0) + 1e-9
+    return documents[:, 0] / counts, np.column_stack(((calls[1:] * voted).sum(axis=0) / voted.sum(axis=0), 1 - calls[0]))
 
 
 def _buckets(words: Words) -> np.ndarray:

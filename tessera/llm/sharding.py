@@ -33,7 +33,7 @@ def _hypergeometric(chance: Column, good: Column, total: Column, draws: Column)
 
     Weights run from 12 standard deviations below the mean to 12 above; what
     lies outside has a probability under 1e-30."""
-    mean = draws * good / F.greatest(total, F.lit(1))
+    mean = draws.cast("double") * good / F.greatest(total, F.lit(1))
     spread = F.sqrt(mean * (1 - good / F.greatest(total, F.lit(1))) * (total - draws) / F.greatest(total - 1, F.lit(1)))
     low = F.greatest(F.lit(0), draws - (total - good), F.floor(mean - 12 * spread - 12))
     high = F.least(good, draws, F.ceil(mean + 12 * spread + 12))
@@ -81,10 +81,10 @@ def communication_matrix(parts: DataFrame, shards: int, seed: int) -> DataFrame:
     if width is None:
         return parts.select("part", F.array().cast("array<bigint>").alias("sent"))
     levels = int(width).bit_length()
-    sizes = F.transform(F.sequence(F.lit(0), F.lit(2 ** levels - 1)),
-                        lambda p: F.coalesce(F.try_element_at("by_part", p.cast("int")), F.lit(0).cast("long")))
-    nodes = parts.agg(F.map_from_entries(F.collect_list(F.struct(F.col("part").cast("int"), "rows"))).alias("by_part"),
-                      F.sum("rows").alias("all")) \
+    numbers = parts.sparkSession.range(2 ** levels).select(F.col("id").alias("part"))
+    whole = numbers.join(parts.select(F.col("part").cast("long").alias("part"), "rows"), "part", "left").fillna(0, "rows")
+    sizes = F.transform("by_part", lambda p: p["rows"].cast("long"))
+    nodes = whole.agg(F.array_sort(F.collect_list(F.struct("part", "rows"))).alias("by_part"), F.sum("rows").alias("all")) \
         .select(F.lit(0).cast("long").alias("node"), sizes.alias("sizes"),
                 F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: F.floor(F.col("all") / shards) + F.when(
                     s < F.col("all") % shards, 1).otherwise(0)).alias("sent"))

@@ -54,6 +54,12 @@ def with_suffix_sums(histogram: DataFrame) -> DataFrame:
         (1 - longer / F.col("all_documents")).alias("share_fitting"))
 
 
+def quantile(sums: DataFrame, share: float) -> DataFrame:
+    """``n_tokens``, the smallest length that at least ``share`` of all documents
+    don't exceed, from the rows of ``with_suffix_sums``; null without documents."""
+    return sums.where(F.col("share_fitting") >= share - 1e-12).agg(F.min("n_tokens").alias("n_tokens"))
+
+
 def at_limits(sums: DataFrame, limits: Sequence[int]) -> DataFrame:
     """(context_limit, longer_documents, truncated_tokens) for any limits, those
     between two lengths included, from the rows of ``with_suffix_sums``."""

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Up to so many listed domains are sent to all tasks, which then drop all others at once.
+BROADCAST_DOMAINS = 500_000
+
 
 def host_of(url: Column) -> Column:
     """The host of an absolute URL in lower case, without user, port and final
@@ -49,7 +52,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url: str = "url", fe
     each.
 
     Captures and intervals meet by domain and month, so that a host with a large
-    share of all captures is spread over the months it was fetched in."""
+    share of all captures is spread over the months it was fetched in.  Domains above
+    the hosts that no list names, such as ``com``, fall away before that.  Without
+    captures there are no rows, without entries no verdicts."""
     narrow = captures.select(F.col(id_col).alias("id"), F.col(url).alias("url"), F.col(fetched).alias("fetched"))
     asked = narrow.select("url", "fetched").distinct() \
         .select("*", _month(F.col("fetched")).alias("month"), F.explode(domains_of(host_of(F.col("url")))).alias("domain"))
@@ -58,6 +63,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url: str = "url", fe
     last = F.least("last", F.coalesce(_month(F.col("until")), F.col("last")))
     held = list_intervals(entries).where("verdict is not null").join(F.broadcast(span)).where(first <= last) \
         .select("domain", "verdict", "since", "until", F.explode(F.sequence(first, last)).alias("month"))
+    listed = held.select("domain").distinct()
+    if listed.limit(BROADCAST_DOMAINS + 1).count() <= BROADCAST_DOMAINS:
+        asked = asked.join(F.broadcast(listed), "domain", "left_semi")
     active = asked.join(held, ["domain", "month"]) \
         .where((F.col("since") <= F.col("fetched")) & (F.col("until").isNull() | (F.col("fetched") < F.col("until")))) \
         .groupBy("url", "fetched").agg(F.max_by(F.struct("domain", "verdict"), F.length("domain")).alias("entry"))

@@ -28,10 +28,11 @@ def test_quality_of_odd_rows(spark):
     assert quality.judge(odd.limit(0), quality.train(odd.limit(0))).count() == 0
 
 
-def test_posteriors_recover_labellers():
-    draw = np.random.default_rng(3)
+@pytest.mark.parametrize("accuracy", [  # on bad, on good documents
+    [[0.5, 0.98], [0.35, 0.95], [0.4, 0.99], [0.45, 0.97]], [[0.9, 0.95]] * 4, [[0.9, 0.97], [0.85, 0.9], [0.95, 0.99], [0.9, 0.95]]])
+def test_posteriors_recover_labellers(accuracy):
+    draw, accuracy = np.random.default_rng(3), np.array(accuracy)
     truth = draw.random(20_000) < 0.8
-    accuracy = np.array([[0.5, 0.98], [0.35, 0.95], [0.4, 0.99], [0.45, 0.97]])  # on bad, on good documents
     right = draw.random((len(truth), 4)) < accuracy[:, truth.astype(int)].T
     votes = np.where(right, truth[:, None], ~truth[:, None]).astype(int)
     votes[draw.random(votes.shape) < 0.1] = -1
@@ -41,6 +42,18 @@ def test_posteriors_recover_labellers():
     assert ((chance[back] >= 0.5) == truth).mean() > 0.9
 
 
+def test_posteriors_of_labellers_that_know_one_fault_each():
+    draw = np.random.default_rng(4)
+    kind = draw.choice(4, 20_000, p=[0.85, 0.06, 0.05, 0.04])  # 0 is good, the others have a fault each
+    knows = np.repeat([1, 2, 3], 2)
+    votes = np.where(draw.random((len(kind), 6)) < np.where(kind[:, None] == knows, 0.9, 0.01), 0, 1)
+    patterns, back, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
+    chance, found = quality.posteriors(patterns, counts)
+    # a bad document with one bad vote or none can't be told from a good one: 0.972 at best
+    assert ((chance[back] >= 0.5) == (kind == 0)).mean() > 0.965
+    assert np.abs(found[:, 0] - (votes[kind > 0] == 0).mean(axis=0)).max() < 0.06
+
+
 # made up for these tests; none of these is a real credential
 SECRETS = ["password = hunter22 and PASSWD:'abc' token: token=abcdefg", "key AKIA" + "Q7" * 9, "0123456789abcdef" * 2 + " é " + "a" * 23,
            None, "", "secret=token : abcdefgh", "é api_key=\"" + "f" * 30 + '"', "paſsword=abcdefgh"]

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import mixing, sharding
 
@@ -32,6 +33,21 @@ def test_matrix_follows_the_hypergeometric_law(spark):
     assert abs(drawn[:, 0].mean() - 7.5) < 0.01 and 0.6 * variance < drawn[:, 0].var() < 1.5 * variance
 
 
+def test_matrix_of_many_and_of_huge_partitions(spark):
+    for parts, rows in ((3_000, 50), (3, 4_000_000_000)):
+        sizes = spark.range(parts).select(F.col("id").alias("part"), F.lit(rows).cast("long").alias("rows"))
+        sent = [r.sent for r in sharding.communication_matrix(sizes, 4, 5).orderBy("part").collect()][:parts]
+        assert (np.sum(sent, axis=0) == parts * rows // 4).all() and (np.sum(sent, axis=1) == rows).all()
+        spread = np.sqrt(rows * 0.25 * 0.75)
+        assert np.abs(np.array(sent) - rows / 4).max() < 7 * spread
+
+
+def test_times_of_long_orders(spark):
+    blocks, total, share = 5_000_000_000, 2 ** 36, 2 ** 35 + 1
+    found = spark.range(1).select(mixing._time(*[F.lit(v).cast("long") for v in (blocks, total, share)])).first()[0]
+    assert found == blocks * total // share
+
+
 def test_schedule_stays_within_a_block(spark):
     parts = {"a": 37, "b": 1, "c": 13, None: 29, "d": 20}
     sources = mixing.whole_shares(spark.createDataFrame([(s, float(n), n) for s, n in parts.items()], "source string, weight double, blocks long"))
