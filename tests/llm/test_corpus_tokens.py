@@ -74,6 +74,8 @@ def test_length_sums_answer_every_limit(spark):
         assert r.tokens_from == lengths[lengths >= r.n_tokens].sum()
         assert r.truncated_tokens == np.minimum(lengths, r.n_tokens).sum()
         assert r.share_fitting == pytest.approx((lengths <= r.n_tokens).mean())
+    for share in (0.0, 0.3, 0.5, 1.0):
+        assert token_lengths.quantile(sums, share).first()[0] == min(n for n in lengths if (lengths <= n).mean() >= share)
     limits = [0, 1, 5, 17, 10 ** 6]
     for r in token_lengths.at_limits(sums, limits).collect():
         assert r.longer_documents == (lengths > r.context_limit).sum()
