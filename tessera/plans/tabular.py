@@ -65,13 +65,15 @@ def index_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index -> class name, for the index of :func:`index_labels`."""
-    return TB.label_index(read_table(spark, tables_dir), "species").select("idx", "species")
+    index = TB.label_index(read_table(spark, tables_dir), "species")
+    names = [row["species"] for row in index.orderBy("idx").collect()]  # one per class
+    return index.select("idx", TB.decode(F.col("idx"), names).alias("species"))
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four measurements of each complete row as one vector."""
     raw = read_table(spark, tables_dir)
-    log.info("rows left out for a null measurement: %d", TB.count_incomplete(raw, TB.MEASUREMENTS))
+    log.warning("rows left out for a null measurement: %d", TB.count_incomplete(raw, TB.MEASUREMENTS))
     return TB.assemble(raw, TB.MEASUREMENTS).select("specimen_id", vector_to_array("features").alias("features"))
 
 

@@ -104,3 +104,13 @@ def test_axes_from_fold_sums_equal_those_of_the_rows(spark):
     np.testing.assert_allclose(means, kept.mean(axis=0))
     want = np.linalg.svd(kept - kept.mean(axis=0))[2].T
     np.testing.assert_allclose(np.abs(axes), np.abs(want), atol=1e-9)
+
+
+def test_indices_are_decoded_or_refused(spark):
+    def decoded(*indices):
+        return [r[0] for r in spark.createDataFrame([(i,) for i in indices], "i double").select(TB.decode(F.col("i"), ["b", "a"])).collect()]
+
+    assert decoded(1.0, None, 0.0) == ["a", None, "b"]
+    for bad in (-1.0, 2.0):
+        with pytest.raises(Exception, match="no class has the index"):
+            decoded(0.0, bad)
