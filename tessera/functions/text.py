@@ -137,3 +137,16 @@ def count_reader_lines(content: Column) -> Column:
     last = F.substring(content, -1, 1)
     unterminated = (F.octet_length(content) > 0) & ~last.isin(bytearray(b"\n"), bytearray(b"\r"))
     return n_lf + n_cr - n_crlf + F.when(unterminated, 1).otherwise(0).cast("bigint")
+
+
+def comma_separated(line: Column, count: int) -> Column:
+    """The ``count`` fields of a comma-separated line, null if it has more, fewer or broken ones.
+
+    A field holds no double quote or is wholly enclosed in them; then commas inside
+    belong to it, and a doubled quote means one."""
+    pattern = "^" + ",".join([r'([^",]*+|"(?:[^"]|"")*+")'] * count) + r"\z"
+    as_written = F.array(*[F.regexp_extract(line, pattern, i + 1) for i in range(count)])
+    fields = F.transform(as_written, lambda field: F.when(field.startswith('"'), F.replace(
+        F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))).otherwise(field))
+    plain = F.split(line, ",", -1)
+    return F.when(~line.contains('"'), F.when(F.size(plain) == count, plain)).when(line.rlike(pattern), fields)

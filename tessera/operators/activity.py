@@ -49,6 +49,24 @@ def longest_silences(records: DataFrame, key: str, second: str, start: datetime,
                           F.timestamp_seconds(since + length).alias("silent_to"), length.alias("silent_seconds"))
 
 
+def visits(records: DataFrame, key: str, second: str, pause: int = 1800) -> DataFrame:
+    """Records of each ``key`` grouped into visits: ``key, started_at, ended_at, n_records``.
+
+    A record ``pause`` seconds or more after the one before it starts a new visit.  Visits
+    are found within each day first, then those that go on over midnight are joined, so
+    the second step sees a few rows per day, however busy the key."""
+    def joined(pieces: DataFrame, keys: list[str]) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy("_from")
+        opens = F.coalesce(F.col("_from") - F.lag("_to").over(in_order) >= pause, F.lit(True))
+        return pieces.withColumn("_opens", opens.cast("long")).withColumn("_visit", F.sum("_opens").over(in_order)) \
+            .groupBy(*keys, "_visit").agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"), F.sum("_n").alias("_n"))
+
+    seconds = records.where(F.col(second).isNotNull()).groupBy(key, F.col(second).alias("_from")).agg(F.count(F.lit(1)).alias("_n"))
+    in_days = joined(seconds.withColumn("_to", F.col("_from")).withColumn("_day", F.floor(F.col("_from") / DAY)), [key, "_day"])
+    return joined(in_days.drop("_visit"), [key]).select(
+        key, F.timestamp_seconds("_from").alias("started_at"), F.timestamp_seconds("_to").alias("ended_at"), F.col("_n").alias("n_records"))
+
+
 def id_days(lines: DataFrame) -> DataFrame:
     """``id, day, n``: well-formed lines per id and real calendar day.
 

@@ -44,11 +44,9 @@ def evaluate(rows: DataFrame, group: str = "model") -> DataFrame:
                                    F.avg(correct).alias("accuracy"))
 
 
-def _class_grid(groups: DataFrame, group: str, n_classes: int, with_prediction: bool) -> DataFrame:
-    grid = groups.select(group).distinct().withColumn("label", F.explode(F.sequence(F.lit(0), F.lit(n_classes - 1))))
-    if with_prediction:
-        grid = grid.withColumn("prediction", F.explode(F.sequence(F.lit(0), F.lit(n_classes - 1))))
-    return grid
+def _class_grid(groups: DataFrame, group: str, n_classes: int) -> DataFrame:
+    classes = F.explode(F.sequence(F.lit(0), F.lit(n_classes - 1)))
+    return groups.select(group).distinct().withColumn("label", classes).withColumn("prediction", classes)
 
 
 def confusion_matrix(rows: DataFrame, group: str = "model", n_classes: int = 10) -> DataFrame:
@@ -57,7 +55,7 @@ def confusion_matrix(rows: DataFrame, group: str = "model", n_classes: int = 10)
     total (null for a label with no rows)."""
     in_range = F.col("label").between(0, n_classes - 1) & F.col("prediction").between(0, n_classes - 1)
     counts = rows.where(in_range).groupBy(group, "label", "prediction").agg(F.count(F.lit(1)).alias("n"))
-    cells = _class_grid(counts, group, n_classes, True).join(counts, [group, "label", "prediction"], "left") \
+    cells = _class_grid(counts, group, n_classes).join(counts, [group, "label", "prediction"], "left") \
         .withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
     row_total = F.sum("n").over(Window.partitionBy(group, "label"))
     return cells.withColumn("share", F.try_divide(F.col("n").cast("double"), row_total.cast("double")))
@@ -68,8 +66,11 @@ def per_class_accuracy(rows: DataFrame, group: str = "model", n_classes: int = 1
     predicted correctly (null when there are none)."""
     correct = (F.col("prediction") == F.col("label")).cast("double")
     stats = rows.groupBy(group, "label").agg(F.count(F.lit(1)).alias("n"), F.avg(correct).alias("accuracy"))
-    return _class_grid(stats, group, n_classes, False).join(stats, [group, "label"], "left").select(
-        group, "label", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "accuracy")
+    known = F.when(F.col("label").between(0, n_classes - 1), F.struct("label", F.struct("n", "accuracy")))
+    by_label = stats.groupBy(group).agg(F.map_from_entries(F.collect_list(known)).alias("known"))
+    found = F.try_element_at("known", F.col("label"))
+    return by_label.select(group, "known", F.explode(F.sequence(F.lit(0), F.lit(n_classes - 1))).alias("label")).select(
+        group, "label", F.coalesce(found["n"], F.lit(0)).cast("bigint").alias("n"), found["accuracy"].alias("accuracy"))
 
 
 def leaderboard(per_model: DataFrame) -> DataFrame:

@@ -41,6 +41,19 @@ def compare_line_counts(objects: DataFrame, name_col: str = "name", content_col:
         "differs", F.col("n_lf") != F.col("n_records"))
 
 
+def numbered_lines(objects: DataFrame) -> DataFrame:
+    """``name, line_no, line``: the lines of each object as a line reader sees them, from 1,
+    without a leading byte-order mark.  An object that is not valid UTF-8 gives one row
+    with neither number nor line."""
+    text = F.regexp_replace(F.col("content").cast("string"), "^\ufeff", "")
+    pieces = F.split(text, "\r\n|\r|\n", -1)
+    whole = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
+    valid = F.is_valid_utf8(F.col("content").cast("string"))
+    lines = objects.where(valid).select("name", F.posexplode(whole).alias("line_no", "line")) \
+        .withColumn("line_no", F.col("line_no").cast("long") + 1)
+    return lines.unionByName(objects.where(~valid).select("name"), allowMissingColumns=True)
+
+
 def named_objects(objects: DataFrame, names: DataFrame, listed: int = 1000) -> DataFrame:
     """The objects that ``names`` mentions in its column ``name``.
 

@@ -35,6 +35,15 @@ def weekly_id_retention(spark: SparkSession, tables_dir: str, start: date = PERI
     return A.weekly_retention(A.id_days(table(spark, tables_dir, "log_lines")), start, end)
 
 
+def id_visits(spark: SparkSession, tables_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """Per id, its visits: stretches of records without a pause of ``pause_minutes``, to
+    see how often and how long ids are active instead of how many lines they cause."""
+    value = F.col("value")
+    an_id = F.regexp_replace(F.substring(value, 21, 1 << 30), r"\r\z", "")
+    records = table(spark, tables_dir, "log_lines").select(an_id.alias("id"), A.second_of(value).alias("second"))
+    return A.visits(records, "id", "second", pause_minutes * 60)
+
+
 # DuckDB statements stating the same results over ``log_lines``.
 HOST_LONGEST_SILENCE_SQL = r"""
 WITH r AS (
@@ -50,6 +59,15 @@ SELECT host, (SELECT count(*) FROM k WHERE k.host = b.host) AS n_records, since
        epoch(moment - since)::BIGINT AS silent_seconds
 FROM b WHERE place = 1"""
 
+ID_VISITS_SQL = r"""
+WITH r AS (
+  SELECT regexp_replace(value[21:], '\r$', '') AS id, TRY_CAST(value[:19] AS TIMESTAMP) AS moment FROM log_lines
+  WHERE regexp_full_match(value, '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [^ ]*', 's')),
+g AS (SELECT *, coalesce(moment - lag(moment) OVER (PARTITION BY id ORDER BY moment) >= INTERVAL 30 MINUTE, true) AS opens
+      FROM r WHERE moment IS NOT NULL),
+v AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY id ORDER BY moment) AS visit FROM g)
+SELECT id, min(moment) AS started_at, max(moment) AS ended_at, count(*) AS n_records FROM v GROUP BY id, visit"""
+
 _ID_DAYS_SQL = PARSED_LOG_SQL + r"""
 , i AS (SELECT regexp_replace(id, '\r$', '') AS id, TRY_CAST(date AS DATE) AS day FROM parsed
         WHERE ok AND regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(date AS DATE) IS NOT NULL)

@@ -264,6 +264,35 @@ def photo_cnn_training(spark: SparkSession, base: str, out_dir: str | None = Non
     return hist.select("epoch", "val_loss", "val_accuracy", "is_best")
 
 
+def tensor_names(network: N.NetSpec) -> dict[str, str]:
+    """The name that each parameter of a photo network has in published weights tables,
+    such as ``conv1.weight`` or ``fc3.bias``."""
+    layers, parts = {"c": "conv", "f": "fc"}, {"w": "weight", "b": "bias"}
+    return {name: f"{layers[name[0]]}{int(name[1:-2]) + 1}.{parts[name[-1]]}" for name in network.param_shapes()}
+
+
+def publish_photo_network(spark: SparkSession, base: str, out_dir: str | None = None, epochs: int = 5) -> DataFrame:
+    """Train the photo network, write the best epoch's weights as a table for other jobs
+    (``<out>/published``), read it back and check that it scores every held-out photo as
+    the model did before.  Returns ``name, shape, weights``."""
+    out = _out(spark, out_dir, "photo-network")
+    photo_cnn_training(spark, base, out, epochs)
+    tensors = spark.read.parquet(f"{out}/tensors")
+    network = photo_network(tensors)
+    names = tensor_names(network)
+    params = T.load_weights(spark, f"{out}/best/weights")
+    T.save_weights(spark, {names[name]: values for name, values in params.items()}, f"{out}/published")
+    published = T.load_weights(spark, f"{out}/published")
+    held_out = photo_examples(tensors, "test")
+    before, after = (T.score(spark, held_out, network, p, probabilities=False).select("id", "scores")
+                     for p in (params, {name: published[names[name]] for name in names}))
+    both = before.join(after.withColumnRenamed("scores", "again"), "id")
+    changed = both.where(F.exists(F.zip_with("scores", "again", lambda a, b: F.abs(a - b)), lambda d: d > 1e-12)).count()
+    if changed:
+        raise RuntimeError(f"reloaded weights score {changed} photos differently")
+    return spark.read.parquet(f"{out}/published").select("name", "shape", "weights")
+
+
 def weights_close(a: N.Params, b: N.Params) -> float:
     """Largest absolute difference between two parameter sets."""
     return max(float(np.max(np.abs(a[k] - b[k]))) for k in a)

@@ -5,7 +5,7 @@ their order."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import utf8_text
@@ -66,6 +66,25 @@ def arrival_reconciliation(spark: SparkSession, tables_dir: str, bucket: str = "
         F.count_if(F.col("kind") == "message").alias("n_messages"))
 
 
+def object_version_history(spark: SparkSession, tables_dir: str, bucket: str = "landing-zone-7f3a") -> DataFrame:
+    """Per written object version, from when to when it was the current one of its name
+    (``valid_to`` is null while it is), to tell what a line count of the past could see.
+
+    A version ends at the name's next change of any kind.  Changes are put in order
+    within a day; only the last one of a day looks at the name's later days, so a name
+    that changes all the time is spread over tasks."""
+    changes = table(spark, tables_dir, "object_events") \
+        .where((F.col("bucket") == bucket) & F.col("event_type").isin("OBJECT_FINALIZE", "OBJECT_DELETE", "OBJECT_ARCHIVE")) \
+        .select("event_id", "name", "generation", "event_type", "event_time", F.to_date("event_time").alias("day")) \
+        .dropDuplicates(["event_id"])
+    next_in_day = F.lead("event_time").over(Window.partitionBy("name", "day").orderBy("event_time", "generation", "event_id"))
+    next_day = F.lead("first").over(Window.partitionBy("name").orderBy("day"))
+    days = changes.groupBy("name", "day").agg(F.min("event_time").alias("first")).select("name", "day", next_day.alias("next_day"))
+    return changes.withColumn("next_in_day", next_in_day).where(F.col("event_type") == "OBJECT_FINALIZE") \
+        .join(days, ["name", "day"]).select("event_id", "name", "generation", F.col("event_time").alias("valid_from"),
+                                            F.coalesce("next_in_day", "next_day").alias("valid_to"))
+
+
 def _interval_seconds(text: str) -> float:
     amount, unit = text.split()
     scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
@@ -87,6 +106,13 @@ SELECT bucket, event_type, count(*) AS events, sum(copies - 1) AS redelivered,
        count(*) FILTER (WHERE delay_s > 3600) AS late_events, max(delay_s) AS max_delay_s
 FROM once GROUP BY ALL"""
 
+OBJECT_VERSION_HISTORY_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM object_events WHERE bucket = 'landing-zone-7f3a'
+           AND event_type IN ('OBJECT_FINALIZE', 'OBJECT_DELETE', 'OBJECT_ARCHIVE')),
+v AS (SELECT *, lead(event_time) OVER (PARTITION BY name ORDER BY event_time, generation, encode(event_id)) AS valid_to FROM e)
+SELECT event_id, name, generation, event_time AT TIME ZONE 'UTC' AS valid_from, valid_to AT TIME ZONE 'UTC' AS valid_to
+FROM v WHERE event_type = 'OBJECT_FINALIZE'"""
+
 ARRIVAL_RECONCILIATION_SQL = """
 WITH e AS (SELECT name, count(DISTINCT event_id) AS n FROM object_events
            WHERE event_type = 'OBJECT_FINALIZE' AND bucket = 'landing-zone-7f3a' GROUP BY name),

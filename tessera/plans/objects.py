@@ -7,14 +7,18 @@ name.  Jobs that start from a folder of files take the folder as an argument.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import count_lf, utf8_bytes, utf8_text
+from tessera.functions.text import comma_separated, count_lf, utf8_bytes, utf8_text
 from tessera.operators import lines as LC
 from tessera.session import new_work_dir, table
 from tessera.sources import objects as obj_io
 
+log = logging.getLogger(__name__)
+
 
 def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "text_objects").select("name", "content")
@@ -66,6 +70,32 @@ def object_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.when(valid, count_lf(content))), F.lit(0)).cast("bigint").alias("n_lf"))
 
 
+ADDRESS_HEADER = "name,street,number,town,postcode"
+
+
+def load_addresses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The addresses of all stored address files as one typed table, so that they can be
+    queried and not only counted.
+
+    Each line is written once, under ``<out>/kind=<kind>``: ``address``, ``rejected`` (lines
+    that are no address, with object and line number) or ``not_utf8`` (objects that give
+    no lines).  Empty lines and the header are skipped."""
+    out = out_dir or new_work_dir(spark, "addresses")
+    line, fields = F.col("line"), F.col("fields")
+    rows = LC.numbered_lines(_objects(spark, tables_dir)).where(line.isNull() | ~line.isin("", ADDRESS_HEADER)) \
+        .withColumn("fields", comma_separated(line, 5))
+    kind = F.when(line.isNull(), "not_utf8").when(fields[2].rlike(r"^[0-9]{1,9}\z"), "address").otherwise("rejected")
+    rows.withColumn("kind", kind).select(
+        F.col("name").alias("object_name"), "line_no", F.when(F.col("kind") == "rejected", line).alias("line"),
+        *[F.when(F.col("kind") == "address", fields[place]).alias(name) for place, name in
+          enumerate(["person", "street", "number", "town", "postcode"])], "kind") \
+        .withColumn("number", F.col("number").cast("int")).write.mode("errorifexists").partitionBy("kind").parquet(out)
+    schema = "object_name string, line_no long, line string, person string, street string, number int, town string, postcode string, kind string"
+    stored = spark.read.schema(schema).parquet(out)
+    log.warning("lines that are no address: %d", stored.where("kind = 'rejected'").count())
+    return stored.where("kind = 'address'").drop("kind", "line")
+
+
 def payload_text(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Message payloads as UTF-8 text and whether the text encodes back to the
     same bytes; ``strict`` fails the job on a payload that is not UTF-8."""
@@ -125,6 +155,15 @@ PAYLOAD_TEXT_SQL = """
 SELECT message_id, delivery_attempt, try(decode(data)) AS text,
        coalesce(encode(try(decode(data))) = data, false) AS round_trip FROM topic_messages"""
 
+LOAD_ADDRESSES_SQL = r"""
+WITH t AS (SELECT name, regexp_split_to_array(regexp_replace(try(decode(content)), '^\x{FEFF}', ''), '\r\n|\r|\n') AS lines FROM text_objects),
+l AS (SELECT name, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM t),
+f AS (SELECT name, line_no, regexp_extract(line, '^([^",]*|"(?:[^"]|"")*"),([^",]*|"(?:[^"]|"")*"),([0-9]{1,9}|"[0-9]{1,9}"),([^",]*|"(?:[^"]|"")*"),([^",]*|"(?:[^"]|"")*")$',
+        ['person', 'street', 'number', 'town', 'postcode']) AS a FROM l)
+SELECT name AS object_name, line_no, CASE WHEN a.person[1] = '"' THEN replace(a.person[2:-2], '""', '"') ELSE a.person END AS person, CASE WHEN a.street[1] = '"' THEN replace(a.street[2:-2], '""', '"') ELSE a.street END AS street, CASE WHEN a.number[1] = '"' THEN replace(a.number[2:-2], '""', '"') ELSE a.number END::INTEGER AS number,
+       CASE WHEN a.town[1] = '"' THEN replace(a.town[2:-2], '""', '"') ELSE a.town END AS town, CASE WHEN a.postcode[1] = '"' THEN replace(a.postcode[2:-2], '""', '"') ELSE a.postcode END AS postcode
+FROM f WHERE a.number <> ''"""
+
 OBJECT_ARRIVAL_SQL = _BYTES_SQL + r"""
 SELECT replace(nullif(regexp_extract(c.name, '(^|/)(\d{4}/\d{2}/\d{2})/[^/]*$', 2), ''), '/', '-') AS day,
        count(*) AS n_objects, sum(octet_length(o.content))::BIGINT AS bytes,

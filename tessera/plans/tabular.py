@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import sampling as SP
 from tessera.operators import tabular as TB
+from tessera.operators.ordered import global_positions
 from tessera.session import new_work_dir
 
 log = logging.getLogger(__name__)
@@ -168,6 +169,22 @@ def forest_component_choice(spark: SparkSession, tables_dir: str, seed: int = SE
                                  "k int, n_scored long, accuracy double, is_best boolean")
 
 
+def measurement_importance(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """How much held-out accuracy the forest loses when one measurement's values are
+    mixed up among the held-out rows, to know which measurements are worth taking.
+
+    Both figures are null when there are no held-out rows."""
+    job = FittedJob(spark, tables_dir, seed)
+    found = TB.shuffled_accuracies(job.model, global_positions(job.test_rows(), "part", ["id"]), "position", SHORT_FEATURES, seed)
+    job.close()
+    whole = found.get(None)
+    lost = [None if whole is None else whole - found[c] for c in SHORT_FEATURES]
+    order = sorted(range(len(lost)), key=lambda i: (-(lost[i] or 0.0), i))
+    return spark.createDataFrame(
+        [(TB.MEASUREMENTS[i], found.get(SHORT_FEATURES[i]), lost[i], order.index(i) + 1) for i in range(len(lost))],
+        "measurement string, accuracy_shuffled double, importance double, rank int")
+
+
 def forest_per_class_accuracy(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """Held-out recall per class index."""
     job = FittedJob(spark, tables_dir, seed)
@@ -207,9 +224,9 @@ def fit_tabular_model(spark: SparkSession, tables_dir: str, seed: int = SEED) ->
     every usable row as before; returns one row per stage and its role."""
     job = FittedJob(spark, tables_dir, seed)
     reloaded = PipelineModel.load(job.model_dir)
-    before = TB.scored(job.model, job.rows, "id")
-    after = TB.scored(reloaded, job.rows, "id")
-    mismatched = before.exceptAll(after).count()
+    scores = F.struct(vector_to_array("probability").alias("probability"), "prediction", "predicted_label")
+    before = job.model.transform(job.rows).select(*job.rows.columns, scores.alias("before"))
+    mismatched = reloaded.transform(before).where(~F.col("before").eqNullSafe(scores)).count()
     job.close()
     if mismatched:
         raise RuntimeError(f"reloaded tabular model scores {mismatched} rows differently")

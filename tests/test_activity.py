@@ -14,7 +14,7 @@ from tessera.plans import activity as jobs
 
 @pytest.mark.parametrize("job, sql", [
     (jobs.host_longest_silence, jobs.HOST_LONGEST_SILENCE_SQL), (jobs.daily_active_ids, jobs.DAILY_ACTIVE_IDS_SQL),
-    (jobs.weekly_id_retention, jobs.WEEKLY_ID_RETENTION_SQL)])
+    (jobs.weekly_id_retention, jobs.WEEKLY_ID_RETENTION_SQL), (jobs.id_visits, jobs.ID_VISITS_SQL)])
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_activity_matches_duckdb(spark, request, tables, job, sql):
     folder = request.getfixturevalue(tables)
@@ -32,3 +32,14 @@ def test_silences_at_the_edges_and_on_ties(spark):
     day = 86_400
     assert got == {"edge": (1, start, datetime(2024, 1, 4), 3 * day), "tie": (4, start, datetime(2024, 1, 2), day),
                    "inner": (3, datetime(2024, 1, 1, 12), datetime(2024, 1, 4, 23, 59, 59), 3 * day + day // 2 - 1)}
+
+
+def test_visits_over_midnight_and_at_the_limit(spark):
+    moments = [("a", "2024-01-01 23:50:00"), ("a", "2024-01-02 00:19:59"), ("a", "2024-01-02 00:19:59"), ("a", "2024-01-02 00:49:59"),
+               ("a", "2024-01-02 23:59:59"), ("a", "2024-01-03 00:00:00"), ("a", "2024-01-09 00:00:00"), ("", "2024-01-01 00:00:00")]
+    records = spark.createDataFrame([(key, f"{moment} x") for key, moment in moments] + [("a", None)], "id string, value string")
+    got = A.visits(records.select("id", A.second_of(F.col("value")).alias("at")), "id", "at").orderBy("id", "started_at").collect()
+    assert [(r.id, str(r.started_at), str(r.ended_at), r.n_records) for r in got] == [
+        ("", "2024-01-01 00:00:00", "2024-01-01 00:00:00", 1), ("a", "2024-01-01 23:50:00", "2024-01-02 00:19:59", 3),
+        ("a", "2024-01-02 00:49:59", "2024-01-02 00:49:59", 1), ("a", "2024-01-02 23:59:59", "2024-01-03 00:00:00", 2),
+        ("a", "2024-01-09 00:00:00", "2024-01-09 00:00:00", 1)]

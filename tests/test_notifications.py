@@ -30,3 +30,22 @@ def test_arrival_reconciliation(spark, odd_dir, mid_dir):
         assert_same(found, tables, notifications.ARRIVAL_RECONCILIATION_SQL)
         assert found.where("not stored and n_events + n_messages = 0").count() == 0
         assert found.where("stored").count() == spark.read.parquet(f"{tables}/text_objects.parquet").count()
+
+
+def test_object_versions(spark, odd_dir, mid_dir):
+    for tables in (odd_dir, mid_dir):
+        assert_same(notifications.object_version_history(spark, tables), tables, notifications.OBJECT_VERSION_HISTORY_SQL)
+
+
+def test_versions_end_at_the_next_change(spark, tmp_path):
+    from datetime import datetime
+
+    bucket, day = "landing-zone-7f3a", datetime(2024, 1, 1, 10)
+    # made-up notifications for the test
+    events = [("1", "a", 1, "OBJECT_FINALIZE", day), ("2", "a", 2, "OBJECT_FINALIZE", day), ("2", "a", 2, "OBJECT_FINALIZE", day),
+              ("3", "a", 2, "OBJECT_METADATA_UPDATE", day.replace(day=2)), ("4", "a", 2, "OBJECT_DELETE", day.replace(day=5)),
+              ("5", "a", 3, "OBJECT_FINALIZE", day.replace(day=5, hour=11)), ("6", "b", 1, "OBJECT_FINALIZE", day)]
+    spark.createDataFrame([(*event, bucket) for event in events], "event_id string, name string, generation long, event_type string, "
+                          "event_time timestamp, bucket string").write.parquet(str(tmp_path / "object_events.parquet"))
+    got = {r.event_id: (r.valid_from, r.valid_to) for r in notifications.object_version_history(spark, str(tmp_path)).collect()}
+    assert got == {"1": (day, day), "2": (day, day.replace(day=5)), "5": (day.replace(day=5, hour=11), None), "6": (day, None)}

@@ -176,3 +176,33 @@ def test_byte_order_marks_stay_at_every_size(spark, tmp_path):
         with open(f"{root}/same.txt", "w", encoding="utf-8") as file:
             file.write(text)
     assert sorted(r.value for r in obj_io.read_text_files(spark, roots, whole_file_limit=0).collect()) == ["h", "\ufeffh"]
+
+
+def test_addresses_match_duckdb(spark, odd_dir, mid_dir):
+    for tables in (odd_dir, mid_dir):
+        assert_same(jobs.load_addresses(spark, tables), tables, jobs.LOAD_ADDRESSES_SQL)
+
+
+def test_address_lines_of_all_kinds(spark, tmp_path):
+    # made-up address files for the test
+    files = {"a": b'\xef\xbb\xbfname,street,number,town,postcode\r\nA,"B, ""C""",7,,\r\r" D ",E,"08",F,"1"\n1,2,3,4\n1,2,x,4,5\n'
+                  b'a"b,2,3,4,5\n,,1234567890,,\n"' + b'""' * 20_000 + b'",,1,,', "b": b"\xff,a,1,b,c", "c": b""}
+    spark.createDataFrame([(n, bytearray(c)) for n, c in files.items()], "name string, content binary") \
+        .write.parquet(str(tmp_path / "text_objects.parquet"))
+    out = str(tmp_path / "out")
+    got = jobs.load_addresses(spark, str(tmp_path), out).orderBy("line_no").collect()
+    assert [tuple(r) for r in got] == [("a", 2, "A", 'B, "C"', 7, "", ""), ("a", 4, " D ", "E", 8, "F", "1"), ("a", 9, '"' * 20_000, "", 1, "", "")]
+    rejected = spark.read.parquet(out).where("kind = 'rejected'").orderBy("line_no")
+    assert [(r.line_no, r.line) for r in rejected.collect()] == [
+        (5, "1,2,3,4"), (6, "1,2,x,4,5"), (7, 'a"b,2,3,4,5'), (8, ",,1234567890,,")]
+    assert [r.object_name for r in spark.read.parquet(out).where("kind = 'not_utf8'").collect()] == ["b"]
+
+
+def test_lines_keep_byte_order_marks(spark, tmp_path):
+    from tessera.sources import text
+
+    values = ["\ufeff", "\ufeff\ufeffa", "b", "\ufeffc", "", "d\r"]
+    for parts in (1, 3, 6):
+        out = str(tmp_path / f"lines-{parts}")
+        text.write_lines(spark.createDataFrame([(v,) for v in values], "value string").repartition(parts), "value", out)
+        assert sorted(r.value for r in text.read_lines_back(spark, out).collect()) == sorted(values)

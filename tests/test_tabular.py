@@ -114,3 +114,10 @@ def test_indices_are_decoded_or_refused(spark):
     for bad in (-1.0, 2.0):
         with pytest.raises(Exception, match="no class has the index"):
             decoded(0.0, bad)
+
+
+def test_importance_of_measurements(spark, large_dir):
+    rows = jobs.measurement_importance(spark, large_dir).orderBy("rank").collect()
+    assert [r.rank for r in rows] == [1, 2, 3, 4] and rows[0].measurement == "petal_length" and rows[0].importance >= 0.2
+    whole = [r.accuracy_shuffled + r.importance for r in rows]
+    assert min(whole) >= 0.85 and max(whole) - min(whole) < 1e-12
