@@ -7,8 +7,8 @@ share of the item that tiles cover decides.
 
 Runs are compared by rolling hashes and then word by word.  Letter case and
 punctuation around words do not count.  Items go to the tasks in blocks of
-bounded size, each of which is held against all documents; documents are never
-shuffled, so frequent phrases crowd no task."""
+bounded size, one at a time, each of which is held against all documents; documents
+are never shuffled, so frequent phrases crowd no task."""
 
 from __future__ import annotations
 
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from tessera.llm.storage import stored
 from tessera.llm.words import text_pieces, words_of
 from tessera.session import ship_package
 
@@ -148,7 +149,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8, see
     schema = f"id {types[0]}, item {types[1]}, coverage double, tiles int, longest_tile int"
 
     def against(block: int) -> DataFrame:
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         shared = spark.sparkContext.broadcast(([r["item"] for r in rows], [r["text"] for r in rows]))
 
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +175,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8, see
                      pa.array(columns[2], pa.float64()), pa.array(columns[3], pa.int32()), pa.array(columns[4], pa.int32())],
                     ["id", "item", "coverage", "tiles", "longest_tile"])
 
-        return docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).mapInArrow(search, schema)
+        leaks = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).mapInArrow(search, schema)
+        if blocks > 1:  # finish with this block before the next one is loaded
+            leaks = stored(leaks, "benchmark-leaks")
+            shared.destroy()
+        return leaks
 
     found = reduce(DataFrame.unionByName, map(against, range(blocks)))
     return found.withColumnsRenamed({"id": id_col, "item": item_id})

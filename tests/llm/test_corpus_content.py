@@ -150,8 +150,8 @@ def test_captures_are_judged_by_the_entries_of_their_time(spark):
 @pytest.mark.parametrize("rows", [0, 6])
 def test_pipeline_stages_take_odd_rows(spark, small_dir, rows):
     texts = [None, "", "one two three", "one two three", "x " * 100, "a plain sentence of several words in a row"]
-    docs = spark.createDataFrame([(i, t, "en", None, 5) for i, t in enumerate(texts)][:rows],
-                                 "doc_id long, text string, lang string, source string, n_chars long")
+    docs = spark.createDataFrame([(i, t, "en", None, 5, "x", None, i) for i, t in enumerate(texts)][:rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long, row string, file int, index long")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, small_dir).columns == docs.columns
         stage(spark, docs, small_dir).collect()
