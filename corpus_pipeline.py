@@ -22,14 +22,23 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """Add ``row``, a number that no other row has and that every scan repeats."""
+    """``doc`` (a document's whole row), ``doc_id``, ``text`` and ``row``, a number that no
+    other row has and that every scan repeats."""
     try:
-        placed = docs.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index"))
+        placed = docs.select(F.struct("*").alias("doc"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index"))
     except AnalysisException:  # no file holds these rows
         return numbered(stored(docs, "numbered-documents"))
     files = placed.agg(F.array_sort(F.collect_set("file")).alias("files")).select(F.posexplode("files").alias("number", "file"))
     return placed.join(F.broadcast(files), "file") \
-        .select(*docs.columns, (F.col("number").cast("long") * (1 << 40) + F.col("index")).alias("row"))
+        .select("doc", "doc.doc_id", "doc.text", (F.col("number").cast("long") * (1 << 40) + F.col("index")).alias("row"))
+
+
+def without(rows: DataFrame, removed: DataFrame) -> DataFrame:
+    """``rows`` without those whose ``row`` is in ``removed``.
+
+    What is removed is stored first: Spark then knows its size before it plans the join,
+    sends a short list to all tasks, and moves the texts only for a long one."""
+    return rows.join(stored(removed.select("row").distinct(), "removed-documents"), "row", "left_anti")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,17 +46,18 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
     Documents without an id come after all others; one of several with the same id is kept."""
     rows = numbered(docs)
-    groups = simhash.near_duplicates(rows, shingle=3, max_bits=3, id_col="row").join(rows.select("row", "doc_id"), "row")
+    groups = stored(simhash.near_duplicates(rows, shingle=3, max_bits=3, id_col="row").select("row", "component_id")
+                    .join(rows.select("row", "doc_id"), "row"), "near-duplicate-groups")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
     kept = groups.groupBy("component_id").agg(first.alias("row"))
-    return rows.join(kept, "row", "left_semi").select(*docs.columns)
+    return without(rows, groups.join(kept, "row", "left_anti")).select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold most of a benchmark item, whatever their ids."""
     rows = numbered(docs)
     leaks = decontamination.find_leaks(rows, table(spark, tables_dir, "benchmark"), id_col="row")
-    return rows.join(leaks.select("row").distinct(), "row", "left_anti").select(*docs.columns)
+    return without(rows, leaks).select("doc.*")
 
 
 def order_by_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
