@@ -136,3 +136,9 @@ def test_photo_network_takes_the_size_of_the_photos(spark):
     assert jobs.photo_network(one).input_shape == (3, 24, 32)
     with pytest.raises(ValueError, match="one size"):
         jobs.photo_network(one.union(spark.createDataFrame([("c", 16, 16)], sizes)))
+
+
+def test_published_names_cover_all_parameters():
+    names = jobs.tensor_names(N.PHOTO_CNN)
+    assert set(names) == set(N.PHOTO_CNN.param_shapes())
+    assert sorted(names.values()) == sorted(f"{layer}{i}.{part}" for layer in ("conv", "fc") for i in (1, 2, 3) for part in ("weight", "bias"))
