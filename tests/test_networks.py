@@ -66,6 +66,30 @@ def test_any_number_of_tasks_equals_one_machine(spark, optimizer):
         assert history[1].n == 210 and abs(history[1].loss - np.mean(losses[210:])) < 1e-9
 
 
+@pytest.mark.parametrize("optimizer", [N.Optimizer("sgd", rate=0.05, momentum=0.9), N.Optimizer("adam", rate=0.01)])
+def test_many_batches_train_averaged_copies(spark, optimizer):
+    df, x, y = _examples(spark, n=330)
+    want, losses = N.init_params(SMALL_DENSE, 3), []
+    state = optimizer.init_state(want)
+    for epoch in range(2):
+        places = np.array([r[0] for r in spark.range(330).select(permuted(F.col("id"), 330, f"3:{epoch}")).collect()])
+        copies = []
+        for rows in (np.arange(copy, 330, 5) for copy in range(5)):
+            own, own_state = ({k: v.copy() for k, v in old.items()} for old in (want, state))
+            rows = rows[np.argsort(places[rows])]
+            for batch in np.split(rows, range(32, 66, 32)):
+                _, loss, grads = N.gradients(SMALL_DENSE, own, x[batch], y[batch])
+                optimizer.step(own, grads, own_state)
+                losses.extend(loss)
+            copies.append((own, own_state))
+        want, state = ({k: np.mean([c[i][k] for c in copies], axis=0) for k in old} for i, old in enumerate((want, state)))
+    for tasks in (1, 4):
+        trainer = T.NetworkTrainer(spark, SMALL_DENSE, seed=3, tasks=tasks, copy_batches=2)
+        got, history = trainer.fit(df.repartition(3), optimizer, 2)
+        assert trainer.copies(330) == 5 and jobs.weights_close(got, want) < 1e-9
+        assert history[1].n == 330 and abs(history[1].loss - np.mean(losses[330:])) < 1e-9
+
+
 def test_tasks_without_rows_take_part(spark):
     df, x, y = _examples(spark, n=2)
     opt = N.Optimizer("sgd", rate=0.1)
