@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +44,19 @@ def test_read_objects_keeps_every_file(spark, object_dir):
         assert rows[name] == (len(content), content)
 
 
+def test_folders_are_listed_and_files_read_in_pieces_by_tasks(spark, object_dir, monkeypatch):
+    root, names = object_dir
+    os.mkdir(os.path.join(root, "empty"))
+    files = obj_io.list_files(spark, root).collect()
+    assert sorted(f.name for f in files) == sorted(names)
+    assert all(f.length == os.path.getsize(os.path.join(root, f.name)) for f in files)
+    monkeypatch.setattr(obj_io, "BATCH_BYTES", 8)
+    columns = {"path": [f.path for f in files], "name": [f.name for f in files], "length": [f.length for f in files]}
+    pieces = list(obj_io._read_bytes([pa.RecordBatch.from_pydict(columns)]))
+    assert len(pieces) > 2 and [n for p in pieces for n in p.column("name").to_pylist()] == columns["name"]
+    assert all(sum(map(len, p.column("content").to_pylist()[:-1])) < 8 for p in pieces)
+
+
 def test_read_objects_accepts_paths(spark, object_dir):
     root, names = object_dir
     paths = [os.path.join(root, n) for n in names[:3]]
