@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,6 +108,15 @@ def test_color_jitter_keeps_range_and_identity_factors(spark, images):
     np.testing.assert_allclose(same, img, atol=1e-12)
 
 
+def test_color_jitter_hands_over_few_images_at_once():
+    n = 2 * IM.JITTER_ROWS + 1
+    columns = {"id": range(n), "height": [1] * n, "width": [2] * n, "pixels": [[i / n] * 6 for i in range(n)], "hue": [0.0] * n,
+               "order": [[0, 1, 2, 3]] * n, **{name: [1.0] * n for name in ("brightness", "contrast", "saturation")}}
+    parts = list(IM._jitter_batches([pa.RecordBatch.from_pydict({k: list(v) for k, v in columns.items()})]))
+    assert [p.num_rows for p in parts] == [IM.JITTER_ROWS, IM.JITTER_ROWS, 1]
+    assert np.allclose([p for part in parts for p in part.column("pixels").to_pylist()], columns["pixels"])
+
+
 def test_grey_bytes_to_tensor(spark):
     df = spark.createDataFrame([(1, bytearray([0, 255, 7])), (2, bytearray())], "id bigint, pixels binary")
     got = {r.id: r.pixels for r in IM.grey_bytes_to_tensor(df).collect()}
