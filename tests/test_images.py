@@ -108,6 +108,15 @@ def test_color_jitter_keeps_range_and_identity_factors(spark, images):
     np.testing.assert_allclose(same, img, atol=1e-12)
 
 
+def test_columns_of_unit_length_keep_other_columns(spark):
+    a = np.arange(12.0).reshape(4, 3) * [0, 1, 2]
+    got = IM.l2_normalize_columns(_tensors(spark, [a[None], a[None, :, :2]]).withColumn("split", F.lit("train"))).orderBy("id")
+    assert "MapInArrow" in got._jdf.queryExecution().toString()  # a few microseconds for each image instead of milliseconds
+    for row, image in zip(got.collect(), (a, a[:, :2])):
+        want = image / np.maximum(np.sqrt((image ** 2).sum(axis=0)), 1e-300)
+        assert row.split == "train" and np.allclose(row.pixels, want.reshape(-1), atol=1e-15)
+
+
 def test_color_jitter_hands_over_few_images_at_once():
     n = 2 * IM.JITTER_ROWS + 1
     columns = {"id": range(n), "height": [1] * n, "width": [2] * n, "pixels": [[i / n] * 6 for i in range(n)], "hue": [0.0] * n,
