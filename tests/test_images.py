@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import struct
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,6 +13,8 @@ from pyspark.sql import functions as F
 from oracle import assert_same
 from tessera.operators import images as IM
 from tessera.plans import images as jobs
+from tessera.sources import images as image_io
+from tessera.sources import png
 
 
 def _tensors(spark, images):
@@ -179,3 +184,32 @@ def test_image_folder_labels_and_bad_files(spark, tmp_path):
     g = np.array(grey.pixels).reshape(3, 2, 2)
     np.testing.assert_array_equal(g[0], g[1])
     np.testing.assert_array_equal(g[0], g[2])
+
+
+def _png(colour, channels, rows, height, width):
+    """A PNG file made up for the test, from rows that start with their filter's number."""
+    def chunk(kind, body):
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+
+    assert all(len(row) == width * channels + 1 for row in rows)
+    return (png.SIGNATURE + chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, 0))
+            + chunk(b"IDAT", zlib.compress(b"".join(rows))) + chunk(b"IEND", b""))
+
+
+def test_small_pngs_decode_as_by_the_image_source(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    folder = tmp_path / "dataset" / "train" / "a [b]"
+    folder.mkdir(parents=True)
+    for colour, channels in png.CHANNELS.items():
+        rows = [bytes([kind]) + rng.bytes(7 * channels) for kind in (4, 3, 2, 1, 0, 1, 2, 3, 4)]
+        (folder / f"{colour}.png").write_bytes(_png(colour, channels, rows, 9, 7))
+        assert png.decode((folder / f"{colour}.png").read_bytes()) is not None
+    (folder / "{not}.png").write_bytes(b"no picture")
+    big = [b"\0" + rng.bytes(200 * 3) for _ in range(150)]  # too large to be decoded without the image source
+    (folder / "big*.png").write_bytes(_png(2, 3, big, 150, 200))
+    assert png.decode((folder / "big*.png").read_bytes()) is None
+    root = str(tmp_path / "dataset" / "train")
+    found = image_io.read_image_folder(spark, str(tmp_path), ["dataset/train"]).images
+    expected = {r["name"]: tuple(r)[1:] for r in image_io._by_image_source(spark, root, root).collect()}
+    assert len(expected) == 4
+    assert {r["path"].removeprefix("dataset/train/"): (r.height, r.width, r.channels, r.mode, r.data) for r in found.collect()} == expected

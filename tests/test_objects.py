@@ -52,7 +52,7 @@ def test_folders_are_listed_and_files_read_in_pieces_by_tasks(spark, object_dir,
     assert all(f.length == os.path.getsize(os.path.join(root, f.name)) for f in files)
     monkeypatch.setattr(obj_io, "BATCH_BYTES", 8)
     columns = {"path": [f.path for f in files], "name": [f.name for f in files], "length": [f.length for f in files]}
-    pieces = list(obj_io._read_bytes([pa.RecordBatch.from_pydict(columns)]))
+    pieces = list(obj_io.read_bytes([pa.RecordBatch.from_pydict(columns)]))
     assert len(pieces) > 2 and [n for p in pieces for n in p.column("name").to_pylist()] == columns["name"]
     assert all(sum(map(len, p.column("content").to_pylist()[:-1])) < 8 for p in pieces)
 
