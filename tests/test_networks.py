@@ -14,9 +14,10 @@ from tessera.plans import networks as jobs
 
 SMALL_DENSE = N.NetSpec("dense", (6,), (5, 4), 3)
 SMALL_CONV = N.NetSpec("conv", (2, 8, 8), (3, 4, 5), 3, hidden=(6, 5))
+ODD_CONV = N.NetSpec("conv", (2, 11, 14), (3, 4, 5), 3, hidden=(6, 5))
 
 
-@pytest.mark.parametrize("spec", [SMALL_DENSE, SMALL_CONV], ids=["dense", "conv"])
+@pytest.mark.parametrize("spec", [SMALL_DENSE, SMALL_CONV, ODD_CONV], ids=["dense", "conv", "odd sizes"])
 def test_gradients_match_finite_differences(spec):
     rng = np.random.default_rng(0)
     p = N.init_params(spec, 1)
@@ -90,6 +91,26 @@ def test_many_batches_train_averaged_copies(spark, optimizer):
         assert history[1].n == 330 and abs(history[1].loss - np.mean(losses[330:])) < 1e-9
 
 
+def test_inputs_are_packed_without_loss(spark):
+    df, x, y = _examples(spark, n=50)
+    trainer = T.NetworkTrainer(spark, SMALL_DENSE, seed=3)
+    placed = trainer.place(df)
+    assert placed.schema["x"].dataType.simpleString() == "binary"
+    batch = placed.orderBy("position").toArrow().combine_chunks().to_batches()[0]
+    np.testing.assert_array_equal(T._unpacked(batch, 6), x)
+    assert batch.column("label").to_pylist() == y.tolist()
+    placed.unpersist()
+
+
+def test_copies_in_single_precision_keep_double_weights(spark):
+    df, _, _ = _examples(spark, n=330)
+    optimizer = N.Optimizer("sgd", rate=0.05, momentum=0.9)
+    double, single = (T.NetworkTrainer(spark, SMALL_DENSE, seed=3, copy_batches=2, copy_numbers=kind).fit(df, optimizer, 2)[0]
+                      for kind in (np.float64, np.float32))
+    assert all(v.dtype == np.float64 for v in single.values())
+    assert 0 < jobs.weights_close(double, single) < 1e-4
+
+
 def test_tasks_without_rows_take_part(spark):
     df, x, y = _examples(spark, n=2)
     opt = N.Optimizer("sgd", rate=0.1)
