@@ -213,3 +213,12 @@ def test_small_pngs_decode_as_by_the_image_source(spark, tmp_path):
     expected = {r["name"]: tuple(r)[1:] for r in image_io._by_image_source(spark, root, root).collect()}
     assert len(expected) == 4
     assert {r["path"].removeprefix("dataset/train/"): (r.height, r.width, r.channels, r.mode, r.data) for r in found.collect()} == expected
+
+
+def test_small_pngs_are_opened_once(spark, tmp_path):
+    picture = tmp_path / "dataset" / "train" / "oak" / "a.png"
+    picture.parent.mkdir(parents=True)
+    picture.write_bytes(_png(2, 3, [bytes(10)] * 2, 2, 3))
+    folder = image_io.read_image_folder(spark, str(tmp_path), ["dataset/train"])
+    picture.write_bytes(b"made up for the test: no picture any more")
+    assert [(r.height, r.width, len(r.data)) for r in folder.images.collect()] == [(2, 3, 18)]
