@@ -183,6 +183,14 @@ def test_photo_network_takes_the_size_of_the_photos(spark):
         jobs.photo_network(one.union(spark.createDataFrame([("c", 16, 16)], sizes)))
 
 
+def test_held_out_photos_of_one_file_are_scored_by_many_tasks(spark):
+    # made-up tensors of one pixel, all in one partition
+    tensors = spark.range(0, 400, 1, 1).select("id", F.lit(0).alias("label"), F.array(F.lit(1.0)).alias("pixels"),
+                                               F.when(F.col("id") < 200, "train").otherwise("test").alias("split"))
+    found = jobs.held_out_photos(tensors).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in found) == list(range(200, 400)) and len({row.task for row in found}) > 4
+
+
 def test_published_names_cover_all_parameters():
     names = jobs.tensor_names(N.PHOTO_CNN)
     assert set(names) == set(N.PHOTO_CNN.param_shapes())
