@@ -222,3 +222,18 @@ def test_small_pngs_are_opened_once(spark, tmp_path):
     folder = image_io.read_image_folder(spark, str(tmp_path), ["dataset/train"])
     picture.write_bytes(b"made up for the test: no picture any more")
     assert [(r.height, r.width, len(r.data)) for r in folder.images.collect()] == [(2, 3, 18)]
+
+
+def test_files_named_to_the_image_source_share_listing_tasks(spark, tmp_path):
+    for k in range(150):
+        (tmp_path / f"{k}.png").write_bytes(b"no picture")
+    tasks, before = spark.sparkContext.statusTracker(), spark.conf.get(image_io.LISTING_TASKS)
+    spark.sparkContext.setJobGroup("named-images", "look up named images")
+    try:
+        found = image_io._by_image_source(spark, str(tmp_path), [str(tmp_path / f"{k}.png") for k in range(150)])
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [s for job in tasks.getJobIdsForGroup("named-images") for s in tasks.getJobInfo(job).stageIds]
+    assert stages and max(tasks.getStageInfo(s).numTasks for s in stages) <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(image_io.LISTING_TASKS) == before
+    assert found.count() == 0
