@@ -250,3 +250,12 @@ def test_channel_last_is_not_computed_value_by_value(spark, images):
             expected = np.clip(image * np.reshape(IM.VIEW_STD, (3, 1, 1)) + np.reshape(IM.VIEW_MEAN, (3, 1, 1)), 0, 1) if undo else image
             assert found[i] == expected.transpose(1, 2, 0).reshape(-1).tolist()
         assert found[len(images)] == []
+
+
+def test_channels_are_not_standardised_value_by_value(spark, images):
+    out = IM.normalize_channels(_tensors(spark, images))
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "transform(" not in plan
+    for r in out.collect():
+        expected = (images[r["id"]] - np.reshape(IM.CHANNEL_MEAN, (3, 1, 1))) / np.reshape(IM.CHANNEL_STD, (3, 1, 1))
+        assert r["pixels"] == expected.reshape(-1).tolist()
